@@ -108,3 +108,30 @@ def load_summary(wh: Warehouse) -> DataFrame:
                            for label, _ in labels + [("facts", "fact_sales")]],
                          F.max("revenue").alias("total_revenue"))
     return folded.withColumn("avg_line_revenue", ratio("total_revenue", "facts"))
+
+
+def price_audit(wh: Warehouse) -> DataFrame:
+    """Per stored product: its key, the price stored in the dimension (the
+    first-loaded price) and the revenue and number of its facts, which carry
+    the price of the load that wrote them."""
+    facts = wh.fact_sales.groupBy("product_sk").agg(
+        F.sum("total_revenue").cast("decimal(22,2)").alias("fact_revenue"),
+        F.count(F.lit(1)).alias("facts"))
+    return (wh.dim_product.select("product_id", "product_sk", F.col("price").alias("dim_price"))
+            .join(facts, "product_sk", "left")
+            .select("product_id", "product_sk", "dim_price",
+                    F.coalesce("fact_revenue", F.lit(0).cast("decimal(22,2)")).alias("fact_revenue"),
+                    F.coalesce("facts", F.lit(0).cast("bigint")).alias("facts")))
+
+
+def facts_at_natural_keys(wh: Warehouse) -> DataFrame:
+    """Fact rows with their surrogate keys swapped back for natural keys, for
+    comparing warehouses whose keys were issued in different batches."""
+    return (wh.fact_sales
+            .join(wh.dim_customer.select("customer_sk", "customer_id"), "customer_sk")
+            .join(wh.dim_product.select("product_sk", "product_id"), "product_sk")
+            .join(wh.dim_date.select("date_sk", F.col("date").alias("sale_date")), "date_sk")
+            .join(wh.dim_store.select("store_sk", "store_id"), "store_sk")
+            .join(wh.dim_supplier.select("supplier_sk", "supplier_id"), "supplier_sk")
+            .select("order_id", "customer_id", "product_id", "sale_date", "store_id",
+                    "supplier_id", "quantity", "total_revenue"))

@@ -25,10 +25,11 @@ def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     format alone decides.
     """
     value = _col(text)
-    parsed = F.try_to_date(value, fmt)
     if fmt == "yyyy-MM-dd":
-        return F.when(value.rlike(ISO_DATE_TEXT), parsed)
-    return parsed
+        # Once the shape is checked, a plain cast parses the text and turns
+        # impossible dates into null; it is far cheaper than a pattern parse.
+        return F.when(value.rlike(ISO_DATE_TEXT), value.try_cast("date"))
+    return F.try_to_date(value, fmt)
 
 
 def day_of_week(date: Column | str) -> Column:

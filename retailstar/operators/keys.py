@@ -3,8 +3,8 @@ continuing from a stored maximum.
 
 A global ``row_number`` would run in a single task.  Instead the rows are
 range-partitioned on the order, sorted within each partition and tagged with
-their position; that tagged frame is checkpointed to the shared checkpoint
-folder so the sampled range bounds and positions can never change if a task
+their position; that tagged frame is written once to the shared checkpoint
+folder, so the sampled range bounds and positions can never change if a task
 is retried.  Each partition's count (one small row per partition) gives the
 offset of its first row, and the key is offset + position.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_dir
+from ..session import stage
 
 # monotonically_increasing_id puts the partition index in the upper bits and
 # the row's position within its partition in the lower 33 bits.
@@ -35,13 +35,11 @@ def assign_keys(rows: DataFrame, order: list[str | Column], key: str, start: int
     (default: the shuffle partition count).
     """
     spark = rows.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = _ordering(order)
-    tagged = (rows.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_row_tag", F.monotonically_increasing_id())
-              .checkpoint(eager=True))
+    tagged = stage(rows.repartitionByRange(n, *cols)
+                   .sortWithinPartitions(*cols)
+                   .withColumn("_row_tag", F.monotonically_increasing_id()), "keys")
     part = F.shiftright(F.col("_row_tag"), _POSITION_BITS)
     tagged = tagged.withColumns({
         "_part": part,

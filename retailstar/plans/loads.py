@@ -4,8 +4,9 @@ report batch.
 A load runs in this order, so that a rerun of the same load repairs a crash
 at any point:
 
-1. classify every line once (sale, or reject with its reason) and checkpoint
-   the result, so later steps read it instead of recomputing the joins;
+1. classify every line once (sale, or reject with its reason) and stage the
+   result in the checkpoint folder, so later steps read it instead of
+   recomputing the joins;
 2. write rejects to ``quarantine`` (the load's partitions are replaced);
 3. append unseen members to each dimension, numbered after the stored
    maximum, so issued keys and stored attributes never change;
@@ -28,6 +29,7 @@ from ..operators.dimensions import DIMENSIONS, insert_if_absent
 from ..operators.enrich import ENRICHED_COLUMNS, classify_lines, current_masters
 from ..operators.facts import fact_rows, number_facts
 from ..operators.keys import stored_max
+from ..session import stage
 from ..sources import schemas
 from ..sources.warehouse import Warehouse, open_warehouse, table_exists, table_path
 from .reports import REPORTS
@@ -86,9 +88,9 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
     """
     if not masters_are_current:
         customers, products = current_masters(customers, products)
-    classified = (classify_with_attributes(lines, customers, products)
-                  .withColumn("load_id", _load_id_column(load_id, "ingested_at"))
-                  .checkpoint(eager=True))
+    classified = stage(classify_with_attributes(lines, customers, products)
+                       .withColumn("load_id", _load_id_column(load_id, "ingested_at")),
+                       "classified")
     load_ids = [r[0] for r in classified.select("load_id").distinct().collect()]
 
     rejects = classified.where(F.col("reason").isNotNull()).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on.  Adaptive execution re-plans joins at
 # run time (broadcasting a side only once its measured size is below the
@@ -54,3 +54,18 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     import uuid
 
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in a new folder below the shared
+    checkpoint folder and return the table read back.
+
+    This cuts the lineage the way a checkpoint does: later steps read the
+    written rows instead of recomputing them, and a lost executor cannot
+    change them.  Writing columnar Parquet once is much cheaper than an RDD
+    checkpoint, which serialises rows and evaluates its input twice.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

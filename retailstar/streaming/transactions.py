@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.measures import percent
 from ..operators.enrich import classify_lines, current_masters
 from ..plans.loads import classify_with_attributes, load_lines
+from ..session import stage
 from ..sources import schemas
 
 STREAM_SALE_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "sale_date",
@@ -44,7 +45,7 @@ def master_snapshot(customers: DataFrame, products: DataFrame) -> tuple[DataFram
     """Current master rows, computed once and checkpointed, so micro-batches
     join a fixed snapshot instead of re-reducing the masters each time."""
     cust, prod = current_masters(customers, products)
-    return cust.checkpoint(eager=True), prod.checkpoint(eager=True)
+    return stage(cust, "customers"), stage(prod, "products")
 
 
 def classify_stream(stream: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -31,7 +31,8 @@ from ..operators.facts import fact_rows, number_facts
 from ..operators.keys import stored_max
 from ..session import stage
 from ..sources import schemas
-from ..sources.warehouse import Warehouse, open_warehouse, table_exists, table_path
+from ..sources.warehouse import (Warehouse, open_warehouse, read_if_stored, read_stored,
+                                 table_path)
 from .reports import REPORTS
 
 FULL_LOAD = "full"
@@ -57,8 +58,12 @@ def classify_with_attributes(lines: DataFrame, customers: DataFrame,
             .withColumn("total_revenue", line_revenue("quantity", "price")))
 
 
+def _partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    return spark.read.parquet(table_path(root, name)) if table_exists(spark, root, name) else None
+    return read_if_stored(spark, root, name)
 
 
 def _fact_start(stored: DataFrame | None, load_ids: list[str]) -> int:
@@ -96,29 +101,50 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
     rejects = classified.where(F.col("reason").isNotNull()).select(
         "order_id", "customer_id", "product_id", "quantity",
         F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason", "load_id")
+    # Range-partition on the load so each load's rows sit in few tasks (few
+    # files per folder) while a large load is still split across tasks.
+    rejects = rejects.repartitionByRange(_partitions(spark), "load_id", "ingested_at")
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(table_path(root, "quarantine")))
 
     sales = classified.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS,
                                                              "ingested_at", "load_id")
+    added_members = {}
     for dim in DIMENSIONS:
         stored = _read(spark, root, dim.table)
-        added = insert_if_absent(stored, sales, dim, stored_max(stored, dim.key))
-        (added.withColumn("load_id", _load_id_column(load_id, "first_seen"))
-         .write.mode("append").parquet(table_path(root, dim.table)))
+        added = (insert_if_absent(stored, sales, dim, stored_max(stored, dim.key))
+                 .withColumn("load_id", _load_id_column(load_id, "first_seen")))
+        added.write.mode("append").parquet(table_path(root, dim.table))
+        added_members[dim.table] = added
 
-    dims = {dim.table: spark.read.parquet(table_path(root, dim.table)) for dim in DIMENSIONS}
+    dims = {dim.table: read_stored(spark, root, dim.table) for dim in DIMENSIONS}
     start = _fact_start(_read(spark, root, "fact_sales"), load_ids)
     facts = number_facts(fact_rows(sales, dims, keep=("load_id",)), start, keep=("load_id",))
     (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "load_id").parquet(table_path(root, "fact_sales")))
-    return load_report(spark, root, load_ids)
+    return _this_load_report(classified, added_members)
+
+
+def _this_load_report(classified: DataFrame, added: dict[str, DataFrame]) -> DataFrame:
+    """Per load id of one call: lines, facts, revenue and new members, from
+    the call's own staged rows (no listing of the stored tables)."""
+    sold = F.col("reason").isNull()
+    per_load = classified.groupBy("load_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(sold).alias("facts_loaded"),
+        F.coalesce(F.sum(F.when(sold, F.col("total_revenue"))),
+                   F.lit(0)).cast("decimal(22,2)").alias("revenue"))
+    for table, name in (("dim_customer", "new_customers"), ("dim_product", "new_products")):
+        counts = added[table].groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
+        per_load = (per_load.join(counts, "load_id", "left")
+                    .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
+    return per_load.orderBy("load_id")
 
 
 def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = None) -> DataFrame:
     """Per load id: lines received, facts loaded, their revenue (0 when none)
     and the customers and products first added by that load."""
-    facts = spark.read.parquet(table_path(root, "fact_sales"))
+    facts = read_stored(spark, root, "fact_sales")
     quarantine = _read(spark, root, "quarantine")
     per_fact = facts.groupBy("load_id").agg(F.count(F.lit(1)).alias("facts_loaded"),
                                            F.sum("total_revenue").alias("revenue"))
@@ -126,7 +152,7 @@ def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = Non
                   if quarantine is not None else None)
 
     def added(table: str, name: str) -> DataFrame:
-        return (spark.read.parquet(table_path(root, table))
+        return (read_stored(spark, root, table)
                 .groupBy("load_id").agg(F.count(F.lit(1)).alias(name)))
 
     report = per_fact.join(added("dim_customer", "new_customers"), "load_id", "full")
@@ -169,9 +195,9 @@ def layout_facts(spark: SparkSession, source_root: str, target_root: str,
     table and its table and column statistics are computed.  Returns per year
     the fact count and revenue, read back from the rewritten table.
     """
-    facts = spark.read.parquet(table_path(source_root, "fact_sales"))
+    facts = read_stored(spark, source_root, "fact_sales")
     order = ["year", "date_sk", "product_sk", "customer_sk", "store_sk"]
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = _partitions(spark)
     target = table_path(target_root, "fact_sales")
     (facts.repartitionByRange(n, *order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("year", "load_id").parquet(target))
@@ -180,7 +206,7 @@ def layout_facts(spark: SparkSession, source_root: str, target_root: str,
         spark.catalog.createTable(table_name, path=target, source="parquet")
         spark.sql(f"MSCK REPAIR TABLE {table_name}")
         spark.sql(f"ANALYZE TABLE {table_name} COMPUTE STATISTICS FOR ALL COLUMNS")
-    return yearly_totals(spark.read.parquet(target))
+    return yearly_totals(read_stored(spark, target_root, "fact_sales"))
 
 
 def yearly_totals(facts: DataFrame) -> DataFrame:

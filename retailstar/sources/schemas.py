@@ -71,3 +71,45 @@ TEXT_LIMITS = {
     "dim_store": {"store_name": 100},
     "dim_supplier": {"supplier_name": 100},
 }
+
+
+# Stored warehouse tables.  Dimensions keep two audit columns: when the
+# member first arrived and which load added it.  The fact and the
+# quarantine are partitioned by ``load_id`` (and the fact also by ``year``).
+_AUDIT = [T.StructField("first_seen", T.TimestampNTZType()),
+          T.StructField("load_id", T.StringType())]
+
+STORED = {
+    "dim_customer": T.StructType([
+        T.StructField("customer_sk", T.LongType()), T.StructField("customer_id", T.LongType()),
+        *[f for f in CUSTOMER_MASTER.fields if f.name in CUSTOMER_ATTRIBUTES], *_AUDIT]),
+    "dim_product": T.StructType([
+        T.StructField("product_sk", T.LongType()), T.StructField("product_id", T.StringType()),
+        T.StructField("product_category", T.StringType()),
+        T.StructField("price", T.DecimalType(10, 2)), *_AUDIT]),
+    "dim_date": T.StructType([
+        T.StructField("date_sk", T.LongType()), T.StructField("date", T.DateType()),
+        *[T.StructField(c, T.IntegerType()) for c in ("year", "month", "day", "quarter",
+                                                      "day_of_week")],
+        *[T.StructField(c, T.StringType()) for c in ("day_name", "day_type", "month_name")],
+        *_AUDIT]),
+    "dim_store": T.StructType([
+        T.StructField("store_sk", T.LongType()), T.StructField("store_id", T.LongType()),
+        T.StructField("store_name", T.StringType()), *_AUDIT]),
+    "dim_supplier": T.StructType([
+        T.StructField("supplier_sk", T.LongType()), T.StructField("supplier_id", T.LongType()),
+        T.StructField("supplier_name", T.StringType()), *_AUDIT]),
+    "fact_sales": T.StructType([
+        T.StructField("sales_sk", T.LongType()), T.StructField("order_id", T.LongType()),
+        *[T.StructField(c, T.LongType()) for c in ("customer_sk", "product_sk", "date_sk",
+                                                   "store_sk", "supplier_sk")],
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("total_revenue", T.DecimalType(12, 2)),
+        T.StructField("year", T.IntegerType()), T.StructField("load_id", T.StringType())]),
+    "quarantine": T.StructType([
+        T.StructField("order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
+        T.StructField("product_id", T.StringType()), T.StructField("quantity", T.IntegerType()),
+        T.StructField("sale_date", T.StringType()),
+        T.StructField("ingested_at", T.TimestampNTZType()),
+        T.StructField("reason", T.StringType()), T.StructField("load_id", T.StringType())]),
+}

@@ -16,6 +16,8 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .schemas import STORED
+
 STAR_TABLES = ["dim_customer", "dim_product", "dim_date", "dim_store", "dim_supplier",
                "fact_sales"]
 
@@ -52,22 +54,28 @@ class Warehouse:
             df.createOrReplaceTempView(prefix + name)
 
 
-def table_exists(spark: SparkSession, root: str, name: str) -> bool:
-    """Whether a stored table can be read (its folder holds Parquet data)."""
+def read_stored(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read one stored table with its declared schema: no footer inference,
+    and partition columns keep their declared types."""
+    return spark.read.schema(STORED[name]).parquet(table_path(root, name))
+
+
+def read_if_stored(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """A stored table, or None when nothing has been written there yet."""
     from pyspark.errors import AnalysisException
 
     try:
-        spark.read.parquet(table_path(root, name)).schema
+        df = read_stored(spark, root, name)
+        df.inputFiles()
     except AnalysisException:
-        return False
-    return True
+        return None
+    return df
 
 
 def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
-    """Read a stored warehouse.  Partition columns of the fact are discovered
-    from its folder names, so filters on ``year`` prune folders."""
-    return Warehouse(**{name: spark.read.parquet(table_path(root, name))
-                        for name in STAR_TABLES})
+    """Read a stored warehouse.  Partition folders of the fact are discovered
+    from their names, so filters on ``year`` or ``load_id`` prune folders."""
+    return Warehouse(**{name: read_stored(spark, root, name) for name in STAR_TABLES})
 
 
 def create_warehouse(spark: SparkSession, database: str, location: str | None = None) -> None:

@@ -107,6 +107,13 @@ def unmatched(lines: DataFrame, customers: DataFrame, products: DataFrame,
                     F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason"))
 
 
+def rejects_by_day(rejects: DataFrame) -> DataFrame:
+    """Rejected lines per arrival day and reason, to show which deliveries or
+    master gaps cause drops."""
+    return (rejects.groupBy(F.to_date("ingested_at").alias("arrival_day"), "reason")
+            .agg(F.count(F.lit(1)).alias("lines")))
+
+
 def match_counts(classified: DataFrame) -> DataFrame:
     """One row: processed, joined and dropped lines of a classified frame."""
     return classified.agg(

@@ -70,6 +70,12 @@ def join_metrics(spark: SparkSession, folder: str) -> DataFrame:
                                s["product_master"])
 
 
+def quarantine_by_reason(spark: SparkSession, folder: str) -> DataFrame:
+    s = _sources(spark, folder)
+    return enrich.rejects_by_day(enrich.unmatched(s["transaction_lines"], s["customer_master"],
+                                                  s["product_master"]))
+
+
 def preview_enriched(spark: SparkSession, folder: str) -> DataFrame:
     return enrich.preview(_sales(spark, folder))
 

@@ -88,7 +88,8 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
     names = column_names or CSV_COLUMN_NAMES[table]
     schema = SCHEMAS[table]
     raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
+           .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
     wanted = {f.name: f.dataType for f in schema.fields}
     columns = []
     for csv_name in raw.columns:
@@ -96,3 +97,10 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
         if target in wanted:
             columns.append(F.col(f"`{csv_name}`").try_cast(wanted[target]).alias(target))
     return raw.select(*columns)
+
+
+def read_csv_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The three raw inputs as CSV exports ``<folder>/<name>.csv`` (a file or
+    a folder of part files)."""
+    base = folder.rstrip("/")
+    return {name: read_csv_table(spark, f"{base}/{name}.csv", name) for name in SCHEMAS}

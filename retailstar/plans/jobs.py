@@ -209,6 +209,10 @@ def product_pair_counts(spark: SparkSession, folder: str) -> DataFrame:
     return reports.product_pair_counts(_derived(spark, folder))
 
 
+def customer_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.customer_cohorts(_derived(spark, folder))
+
+
 def approx_segment_customers(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_segment_customers(_derived(spark, folder))
 

@@ -468,6 +468,37 @@ def store_quarterly_report(wh: Warehouse) -> DataFrame:
                                              "store_sk")
 
 
+# --- customer cohorts -----------------------------------------------------
+
+def customer_cohorts(wh: Warehouse) -> DataFrame:
+    """Customers grouped by the month of their first purchase: for each later
+    month, how many of them bought and what they spent.
+
+    Facts are reduced to one row per customer and month first; the cohort is
+    a window minimum over a customer's months (at most one row per calendar
+    month), so no customer's history is gathered beyond that.
+    """
+    from pyspark.sql import Window
+
+    month_index = F.col("year") * 12 + F.col("month") - 1
+    monthly = (_with_dates(_fact(wh, "date_sk", "customer_sk", "total_revenue"), wh,
+                           "year", "month")
+               .groupBy("customer_sk", month_index.alias("_month"))
+               .agg(F.sum("total_revenue").alias("_revenue")))
+    with_cohort = monthly.withColumn(
+        "_cohort", F.min("_month").over(Window.partitionBy("customer_sk")))
+    cohorts = with_cohort.groupBy("_cohort", (F.col("_month") - F.col("_cohort")).alias(
+        "months_since_first")).agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        _money(F.sum("_revenue"), "revenue"))
+    first_day = F.make_date((F.col("_cohort") / 12).cast("int"),
+                            (F.col("_cohort") % 12 + 1).cast("int"), F.lit(1))
+    return (cohorts.select(first_day.alias("cohort_month"),
+                           F.col("months_since_first").cast("int").alias("months_since_first"),
+                           "active_customers", "revenue")
+            .orderBy("cohort_month", "months_since_first"))
+
+
 # Every report with its default parameters, by name.
 REPORTS = {
     "top_products_by_day_type": top_products_by_day_type,

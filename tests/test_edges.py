@@ -99,3 +99,23 @@ def test_keys_are_consecutive_in_order(spark, values):
     by_key = sorted(keyed, key=lambda r: r.k)
     assert [r.k for r in by_key] == list(range(8, 8 + len(values)))
     assert [(r.v, r.id) for r in by_key] == sorted((v, i) for i, v in enumerate(values))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 5), st.integers(0, 12)), min_size=1, max_size=80))
+def test_split_baskets_count_every_pair_once(spark, pairs):
+    from itertools import combinations
+
+    from retailstar.operators.analytics import co_occurrence
+
+    rows = sorted(set(pairs))
+    baskets = spark.createDataFrame(rows, "basket int, item int")
+    expected = {}
+    for b in {r[0] for r in rows}:
+        items = sorted(i for bb, i in rows if bb == b)
+        for x, y in combinations(items, 2):
+            expected[(x, y)] = expected.get((x, y), 0) + 1
+    for split_above in (1, 3, 1000):
+        got = {(r.item1, r.item2): r.pair_count
+               for r in co_occurrence(baskets, "basket", "item", split_above=split_above).collect()}
+        assert got == expected

@@ -265,7 +265,8 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
 def layout_facts(spark: SparkSession, folder: str) -> DataFrame:
     _loaded_root = scratch_path(spark, "warehouse")
     loads.warehouse_load(spark, _loaded_root, _sources(spark, folder))
-    return loads.layout_facts(spark, _loaded_root, scratch_path(spark, "warehouse-clustered"))
+    return loads.layout_facts(spark, _loaded_root, scratch_path(spark, "warehouse-clustered"),
+                              table_name="fact_sales_clustered")
 
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,9 +31,10 @@ from ..operators.facts import fact_rows, number_facts
 from ..operators.keys import stored_max
 from ..session import stage
 from ..sources import schemas
+from ..sources.schemas import STORED
 from ..sources.warehouse import (Warehouse, open_warehouse, read_if_stored, read_stored,
                                  table_path)
-from .reports import REPORTS
+from .reports import REPORTS, register_store_quarterly_view
 
 FULL_LOAD = "full"
 
@@ -176,10 +177,31 @@ def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = Non
 
 def warehouse_load(spark: SparkSession, root: str, sources: dict[str, DataFrame],
                    load_id: str = FULL_LOAD) -> Warehouse:
-    """Full batch load of the three raw inputs into an empty warehouse folder,
-    returning the stored warehouse."""
+    """Full batch load of the three raw inputs into a warehouse folder,
+    returning the stored warehouse with its store-by-quarter view registered
+    as ``store_quarterly_sales``."""
     load_lines(spark, root, sources["transaction_lines"], sources["customer_master"],
                sources["product_master"], load_id=load_id)
+    wh = open_warehouse(spark, root)
+    register_store_quarterly_view(wh)
+    return wh
+
+
+def create_star_schema(spark: SparkSession, root: str) -> Warehouse:
+    """Create the empty star tables (and quarantine) of a new warehouse.
+
+    Tables that already hold data are left untouched; starting over means
+    pointing at a new folder, since stored data is never deleted here.
+    """
+    for name, schema in STORED.items():
+        if read_if_stored(spark, root, name) is None:
+            empty = spark.createDataFrame([], schema)
+            writer = empty.write.mode("append")
+            if name == "fact_sales":
+                writer = writer.partitionBy("year", "load_id")
+            elif name == "quarantine":
+                writer = writer.partitionBy("load_id")
+            writer.parquet(table_path(root, name))
     return open_warehouse(spark, root)
 
 

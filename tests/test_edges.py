@@ -119,3 +119,20 @@ def test_split_baskets_count_every_pair_once(spark, pairs):
         got = {(r.item1, r.item2): r.pair_count
                for r in co_occurrence(baskets, "basket", "item", split_above=split_above).collect()}
         assert got == expected
+
+
+def test_csv_exports_read_by_header_name(spark, tmp_path):
+    from retailstar.sources.tables import read_csv_table
+
+    src = frames(spark)
+    folder = str(tmp_path)
+    headers = {"product_master": {"source_row": "_c0", "product_id": "Product_ID",
+                                  "product_category": "Product_Category", "price": "price$",
+                                  "store_id": "storeID", "supplier_id": "supplierID",
+                                  "store_name": "storeName", "supplier_name": "supplierName"}}
+    renamed = src["product_master"].select(*[F.col(c).alias(h)
+                                             for c, h in headers["product_master"].items()])
+    renamed.write.option("header", True).csv(f"{folder}/products.csv")
+    back = read_csv_table(spark, f"{folder}/products.csv", "product_master")
+    assert sorted(map(tuple, back.select(*src["product_master"].columns).collect())) == \
+        sorted(map(tuple, src["product_master"].collect()))

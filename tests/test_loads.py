@@ -102,3 +102,11 @@ def test_report_batch_writes_every_report(spark, scratch, tmp_path):
               for r in loads.report_batch(spark, wh, str(tmp_path / "out")).collect()}
     assert len(counts) == 22 and counts["revenue_rollup"] == 14
     assert counts["product_affinity"] == 2 and counts["revenue_spikes"] == 0
+
+
+def test_empty_schema_then_load(spark, scratch):
+    wh = loads.create_star_schema(spark, scratch)
+    assert {name: wh.table(name).count() for name in STAR_TABLES} == dict.fromkeys(STAR_TABLES, 0)
+    loads.warehouse_load(spark, scratch, frames(spark))
+    assert open_warehouse(spark, scratch).fact_sales.count() == 8
+    assert spark.table("store_quarterly_sales").count() > 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import conform, enrich, masters, quality
 from ..operators.dimensions import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
 from ..operators.facts import fact_rows, number_facts
-from ..session import scratch_path
+from ..session import scratch_path, stage
 from ..sources.tables import read_sources
 from ..sources.warehouse import Warehouse
 from . import loads, reports
@@ -83,7 +83,8 @@ def preview_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # --- star schema -------------------------------------------------------------
 
 def _dimension(spark: SparkSession, folder: str, dim) -> DataFrame:
-    return derive_dimensions(_sales(spark, folder))[dim.table].select(*dim.columns)
+    sales = _sales(spark, folder)
+    return derive_dimensions(sales)[dim.table].select(*dim.columns)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,7 +108,7 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sales = _sales(spark, folder)
+    sales = stage(_sales(spark, folder), "sales")
     return number_facts(fact_rows(sales, derive_dimensions(sales)))
 
 

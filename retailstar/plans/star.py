@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..operators.dimensions import DIMENSIONS, build_dimension
 from ..operators.enrich import sales as enriched_sales
 from ..operators.facts import fact_rows
+from ..session import stage
 from ..sources.tables import read_sources
 from ..sources.warehouse import Warehouse
 
@@ -27,11 +28,22 @@ def derive_dimensions(sales: DataFrame) -> dict[str, DataFrame]:
     return {dim.table: build_dimension(sales, dim) for dim in DIMENSIONS}
 
 
-def derive_warehouse(sales: DataFrame) -> Warehouse:
+def derive_warehouse(sales: DataFrame, stage_sales: bool = True) -> Warehouse:
     """A star schema over ``sales``: dimensions plus a fact without
-    ``sales_sk`` (no report reads it; stored loads assign it when writing)."""
+    ``sales_sk`` (no report reads it; stored loads assign it when writing).
+
+    The sales feed five dimension builds and the fact, so by default they
+    are staged once in the checkpoint folder rather than re-derived from the
+    raw inputs six times; the fact, whose keys come from five joins, is
+    staged as well, so reports start from stored rows as they would on a
+    loaded warehouse.
+    """
+    if stage_sales:
+        sales = stage(sales, "sales")
     dims = derive_dimensions(sales)
     fact = fact_rows(sales, dims).drop("ingested_at", "product_id", "customer_id", "sale_date")
+    if stage_sales:
+        fact = stage(fact, "facts")
     return Warehouse(fact_sales=fact, **dims)
 
 

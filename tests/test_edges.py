@@ -136,3 +136,18 @@ def test_csv_exports_read_by_header_name(spark, tmp_path):
     back = read_csv_table(spark, f"{folder}/products.csv", "product_master")
     assert sorted(map(tuple, back.select(*src["product_master"].columns).collect())) == \
         sorted(map(tuple, src["product_master"].collect()))
+
+
+def test_empty_input(spark):
+    src = frames(spark, lines=[line(1, 1, "P1", 1, "not a date")])
+    metrics = enrich.join_metrics(src["transaction_lines"].limit(0), src["customer_master"],
+                                  src["product_master"]).first()
+    assert (metrics.processed, metrics.joined, metrics.dropped) == (0, 0, 0)
+    assert metrics.joined_pct is None and metrics.dropped_pct is None
+    wh = derive_warehouse(sales_from_sources(src))
+    from retailstar.operators import quality
+
+    summary = quality.load_summary(wh).first()
+    assert (summary.facts, summary.total_revenue, summary.avg_line_revenue) == (0, None, None)
+    assert reports.revenue_rollup(wh).count() == 0
+    assert reports.product_affinity(wh).count() == 0

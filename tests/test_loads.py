@@ -110,3 +110,14 @@ def test_empty_schema_then_load(spark, scratch):
     loads.warehouse_load(spark, scratch, frames(spark))
     assert open_warehouse(spark, scratch).fact_sales.count() == 8
     assert spark.table("store_quarterly_sales").count() > 0
+
+
+def test_catalog_database_and_views(spark, scratch):
+    from retailstar.sources.warehouse import create_warehouse
+
+    wh = loads.warehouse_load(spark, scratch, frames(spark))
+    create_warehouse(spark, "retail_test")
+    assert spark.catalog.currentDatabase() == "retail_test"
+    wh.register_views(prefix="t_")
+    assert spark.table("t_fact_sales").count() == 8
+    spark.catalog.setCurrentDatabase("default")

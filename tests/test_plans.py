@@ -44,3 +44,16 @@ def test_fact_scan_reads_only_needed_columns(stored):
     for scan in scans:
         schema = scan.split("ReadSchema: ")[1]
         assert "customer_sk" not in schema and "order_id" not in schema
+
+
+def test_fact_numbering_never_gathers_facts(spark):
+    from retailstar.operators.facts import fact_rows, number_facts
+    from retailstar.plans.star import derive_dimensions, sales_from_sources
+
+    sales = sales_from_sources(frames(spark))
+    plan = _plan(number_facts(fact_rows(sales, derive_dimensions(sales))))
+    gathered = [i for i, line in enumerate(plan.splitlines()) if "SinglePartition" in line]
+    assert len(gathered) == 1
+    below = plan.splitlines()[gathered[0] + 1:]
+    scan = next(line for line in below if "FileScan parquet" in line)
+    assert "ReadSchema: struct<_row_tag:bigint>" in scan

@@ -240,25 +240,24 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     """Daily loads by arrival day into one warehouse.
 
-    Arrival days before the median arrival day are loaded in a first run,
-    the remaining days in a second run against the now existing warehouse,
-    and the last day is then loaded once more, which must change nothing.
-    Returns one row per arrival day.
+    Every arrival day but the last is backfilled in one run (each day its
+    own load, the same tables as loading them one by one in day order); the
+    last day is then loaded into the existing warehouse, continuing the
+    keys, and loaded once more, which must change nothing.  Returns one row
+    per arrival day.
     """
     s = _sources(spark, folder)
     root = scratch_path(spark, "warehouse")
     lines = s["transaction_lines"]
     cust, prod = enrich.current_masters(s["customer_master"], s["product_master"])
     day = F.to_date("ingested_at")
-    cutoff = lines.agg(F.percentile_approx(F.unix_date(day), 0.5)).first()[0]
     last = lines.agg(F.max(day)).first()[0]
-    if cutoff is not None:
-        earlier = F.unix_date(day) < F.lit(cutoff)
-        loads.load_lines(spark, root, lines.where(earlier), cust, prod, masters_are_current=True)
-        loads.load_lines(spark, root, lines.where(~earlier), cust, prod,
-                         masters_are_current=True)
-        loads.load_lines(spark, root, lines.where(day == F.lit(last)), cust, prod,
-                         masters_are_current=True)
+    if last is not None:
+        is_last = day == F.lit(last)
+        loads.load_lines(spark, root, lines.where(~is_last), cust, prod, masters_are_current=True)
+        for _ in range(2):
+            loads.load_lines(spark, root, lines.where(is_last), cust, prod,
+                             masters_are_current=True)
     report = loads.load_report(spark, root)
     return report.withColumn("load_id", F.to_date("load_id")).orderBy("load_id")
 

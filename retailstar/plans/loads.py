@@ -11,12 +11,15 @@ at any point:
 3. append unseen members to each dimension, numbered after the stored
    maximum, so issued keys and stored attributes never change;
 4. re-read the dimensions, resolve the fact's surrogate keys, number the
-   facts after the stored maximum and overwrite exactly the load's
-   ``(year, load_id)`` partitions of ``fact_sales``.
+   facts after the largest key in the load log and overwrite exactly the
+   load's ``(year, load_id)`` partitions of ``fact_sales``;
+5. append the load's row to ``load_log``.
 
 Replaying a load id finds no new members and rewrites its own fact
-partitions with the same numbers, so it changes nothing.  One writer per
-warehouse is assumed.
+partitions with the numbers its log row records, so it changes nothing; a
+load that crashed before step 5 is simply run again.  The log keeps loads
+from listing the ever-growing partitioned tables.  One writer per warehouse
+is assumed, and one call either replays stored loads or adds new ones.
 """
 
 from __future__ import annotations
@@ -67,19 +70,19 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return read_if_stored(spark, root, name)
 
 
-def _fact_start(stored: DataFrame | None, load_ids: list[str]) -> int:
+def _fact_start(log: DataFrame | None, load_ids: list[str]) -> int:
     """First sales_sk − 1 for the loads being written.
 
-    A load id already stored is a replay: it keeps the numbers it was given.
-    Otherwise numbering continues after the largest stored key.
+    A load id already in the log is a replay: it keeps the numbers it was
+    given.  Otherwise numbering continues after the largest logged key.
     """
-    if stored is None:
+    if log is None:
         return 0
-    replayed = stored.where(F.col("load_id").isin(load_ids))
-    first = replayed.agg(F.min("sales_sk")).first()[0]
+    first = log.where(F.col("load_id").isin(load_ids)).agg(F.min("first_sales_sk")).first()[0]
     if first is not None:
         return int(first) - 1
-    return stored_max(stored, "sales_sk")
+    last = log.agg(F.max("last_sales_sk")).first()[0]
+    return int(last) if last is not None else 0
 
 
 def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: DataFrame,
@@ -119,16 +122,28 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
         added_members[dim.table] = added
 
     dims = {dim.table: read_stored(spark, root, dim.table) for dim in DIMENSIONS}
-    start = _fact_start(_read(spark, root, "fact_sales"), load_ids)
+    log = _read(spark, root, "load_log")
+    start = _fact_start(log, load_ids)
     facts = number_facts(fact_rows(sales, dims, keep=("load_id",)), start, keep=("load_id",))
     (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "load_id").parquet(table_path(root, "fact_sales")))
-    return _this_load_report(classified, added_members)
 
-
-def _this_load_report(classified: DataFrame, added: dict[str, DataFrame]) -> DataFrame:
-    """Per load id of one call: lines, facts, revenue and new members, from
-    the call's own staged rows (no listing of the stored tables)."""
+    report = _this_load_report(classified, added_members, facts)
+    logged = (set() if log is None else
+              {r[0] for r in log.where(F.col("load_id").isin(load_ids))
+               .select("load_id").distinct().collect()})
+    new_rows = report.where(~F.col("load_id").isin(list(logged))) if logged else report
+    new_rows.select(*STORED["load_log"].fieldNames()).write.mode("append").parquet(
+        table_path(root, "load_log"))
+    return report.select("load_id", "lines", "facts_loaded", "revenue", "new_customers",
+                         "new_products")
+
+
+def _this_load_report(classified: DataFrame, added: dict[str, DataFrame],
+                      facts: DataFrame) -> DataFrame:
+    """Per load id of one call: lines, facts, revenue, new members and the
+    range of fact keys, from the call's own staged rows (no listing of the
+    stored tables)."""
     sold = F.col("reason").isNull()
     per_load = classified.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -139,40 +154,23 @@ def _this_load_report(classified: DataFrame, added: dict[str, DataFrame]) -> Dat
         counts = added[table].groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
         per_load = (per_load.join(counts, "load_id", "left")
                     .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
-    return per_load.orderBy("load_id")
+    keys = facts.groupBy("load_id").agg(F.min("sales_sk").alias("first_sales_sk"),
+                                        F.max("sales_sk").alias("last_sales_sk"))
+    return per_load.join(keys, "load_id", "left").orderBy("load_id")
 
 
 def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = None) -> DataFrame:
-    """Per load id: lines received, facts loaded, their revenue (0 when none)
-    and the customers and products first added by that load."""
-    facts = read_stored(spark, root, "fact_sales")
-    quarantine = _read(spark, root, "quarantine")
-    per_fact = facts.groupBy("load_id").agg(F.count(F.lit(1)).alias("facts_loaded"),
-                                           F.sum("total_revenue").alias("revenue"))
-    per_reject = (quarantine.groupBy("load_id").agg(F.count(F.lit(1)).alias("rejected"))
-                  if quarantine is not None else None)
-
-    def added(table: str, name: str) -> DataFrame:
-        return (read_stored(spark, root, table)
-                .groupBy("load_id").agg(F.count(F.lit(1)).alias(name)))
-
-    report = per_fact.join(added("dim_customer", "new_customers"), "load_id", "full")
-    report = report.join(added("dim_product", "new_products"), "load_id", "full")
-    if per_reject is not None:
-        report = report.join(per_reject, "load_id", "full")
-    else:
-        report = report.withColumn("rejected", F.lit(0).cast("bigint"))
+    """Per load id, from the load log: lines received, facts loaded, their
+    revenue (0 when none) and the customers and products first added by that
+    load."""
+    log = _read(spark, root, "load_log")
+    if log is None:
+        log = spark.createDataFrame([], STORED["load_log"])
     if load_ids is not None:
-        report = report.where(F.col("load_id").isin(load_ids))
-    zero = F.lit(0).cast("bigint")
-    return report.select(
-        "load_id",
-        (F.coalesce("facts_loaded", zero) + F.coalesce("rejected", zero)).alias("lines"),
-        F.coalesce("facts_loaded", zero).alias("facts_loaded"),
-        F.coalesce("revenue", F.lit(0).cast("decimal(22,2)")).alias("revenue"),
-        F.coalesce("new_customers", zero).alias("new_customers"),
-        F.coalesce("new_products", zero).alias("new_products"),
-    ).orderBy("load_id")
+        log = log.where(F.col("load_id").isin(load_ids))
+    return (log.select("load_id", "lines", "facts_loaded", "revenue", "new_customers",
+                       "new_products")
+            .orderBy("load_id"))
 
 
 def warehouse_load(spark: SparkSession, root: str, sources: dict[str, DataFrame],

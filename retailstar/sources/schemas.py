@@ -106,6 +106,13 @@ STORED = {
         T.StructField("quantity", T.IntegerType()),
         T.StructField("total_revenue", T.DecimalType(12, 2)),
         T.StructField("year", T.IntegerType()), T.StructField("load_id", T.StringType())]),
+    "load_log": T.StructType([
+        T.StructField("load_id", T.StringType()), T.StructField("lines", T.LongType()),
+        T.StructField("facts_loaded", T.LongType()),
+        T.StructField("revenue", T.DecimalType(22, 2)),
+        T.StructField("new_customers", T.LongType()), T.StructField("new_products", T.LongType()),
+        T.StructField("first_sales_sk", T.LongType()),
+        T.StructField("last_sales_sk", T.LongType())]),
     "quarantine": T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
         T.StructField("product_id", T.StringType()), T.StructField("quantity", T.IntegerType()),

@@ -7,7 +7,9 @@ A warehouse is a folder holding one Parquet table per star table:
 * ``fact_sales`` – partitioned by ``year`` (the sale year) and ``load_id``, so
   a replayed load overwrites exactly its own partitions and a year filter
   prunes whole folders;
-* ``quarantine`` – rejected lines with their reason, partitioned by load.
+* ``quarantine`` – rejected lines with their reason, partitioned by load;
+* ``load_log`` – one small row per load: its line, fact and revenue totals,
+  the members it added and the range of ``sales_sk`` it was given.
 """
 
 from __future__ import annotations

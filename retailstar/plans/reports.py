@@ -145,13 +145,24 @@ def category_sales_by_occupation(wh: Warehouse) -> DataFrame:
         .orderBy(F.col("occupation").asc_nulls_first(), F.col("total_sales").desc()))
 
 
+def _per_order(wh: Warehouse, *date_cols: str) -> DataFrame:
+    """Facts reduced to one row per (period, customer, order) with revenue,
+    units and lines, so segment reports shuffle orders, not lines, to the
+    customer dimension."""
+    return (_with_dates(_fact(wh, "date_sk", "customer_sk", "order_id", "total_revenue",
+                              "quantity"), wh, *date_cols)
+            .groupBy(*date_cols, "customer_sk", "order_id")
+            .agg(F.sum("total_revenue").alias("_revenue"), F.sum("quantity").alias("_quantity"),
+                 F.count(F.lit(1)).alias("_lines")))
+
+
 def quarterly_sales_by_gender_age(wh: Warehouse) -> DataFrame:
     """Quarterly revenue, units and distinct orders per gender and age band."""
-    facts = (_with_dates(_fact(wh, "date_sk", "customer_sk", "order_id", "total_revenue",
-                               "quantity"), wh, "year", "quarter")
-             .join(wh.dim_customer.select("customer_sk", "gender", "age"), "customer_sk"))
-    return (facts.groupBy("year", "quarter", "gender", "age").agg(
-        _revenue_sum("total_purchases"), _quantity_sum(),
+    orders = (_per_order(wh, "year", "quarter")
+              .join(wh.dim_customer.select("customer_sk", "gender", "age"), "customer_sk"))
+    return (orders.groupBy("year", "quarter", "gender", "age").agg(
+        _money(F.sum("_revenue"), "total_purchases"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
         F.count_distinct("order_id").alias("total_orders"))
         .orderBy("year", "quarter", F.col("total_purchases").desc()))
 
@@ -201,13 +212,15 @@ def top_cities_by_category(wh: Warehouse, k: int = 5) -> DataFrame:
 def day_type_sales_by_age(wh: Warehouse) -> DataFrame:
     """Weekend against weekday revenue, units, distinct orders and mean line
     value per age band and year."""
-    facts = (_with_dates(_fact(wh, "date_sk", "customer_sk", "order_id", "total_revenue",
-                               "quantity"), wh, "year", "day_type")
-             .join(wh.dim_customer.select("customer_sk", "age"), "customer_sk"))
-    return (facts.groupBy("year", "age", "day_type").agg(
-        _revenue_sum("total_sales"), _quantity_sum(),
+    orders = (_per_order(wh, "year", "day_type")
+              .join(wh.dim_customer.select("customer_sk", "age"), "customer_sk"))
+    revenue = F.sum("_revenue")
+    return (orders.groupBy("year", "age", "day_type").agg(
+        _money(revenue, "total_sales"),
+        F.sum("_quantity").cast("bigint").alias("total_quantity"),
         F.count_distinct("order_id").alias("total_orders"),
-        line_mean("total_revenue").alias("avg_order_value"))
+        F.try_divide(revenue.cast("double"), F.sum("_lines").cast("double"))
+        .alias("avg_order_value"))
         .orderBy("year", F.col("age").asc_nulls_first(), "day_type"))
 
 

@@ -381,7 +381,9 @@ def revenue_spikes(wh: Warehouse, k: int = 2) -> DataFrame:
         "_n": F.count(F.lit(1)).over(per_product),
         "_sum": F.sum(cents).over(per_product),
         "_sum_sq": F.sum(cents * cents).over(per_product),
-        "avg_daily_revenue": F.avg(F.col("daily_revenue").cast("double")).over(per_product),
+        "avg_daily_revenue": F.try_divide(
+            F.sum("daily_revenue").over(per_product).cast("double"),
+            F.count(F.lit(1)).over(per_product).cast("double")),
         "std_dev_revenue": F.stddev_samp(F.col("daily_revenue").cast("double")).over(per_product),
     })
     flagged = stats.withColumn("revenue_status",

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.calendar import half_year, season
 from ..functions.measures import growth_pct, line_mean, spike_status, volatility_pct
 from ..operators.analytics import (co_occurrence, period_change, previous_period,
-                                   probe_co_occurring, rank_within, top_co_occurring,
-                                   top_k_per_group)
+                                   rank_within, top_co_occurring, top_k_per_group)
 from ..sources.warehouse import Warehouse
 
 
@@ -428,11 +427,14 @@ def product_affinity(wh: Warehouse, k: int = 3) -> DataFrame:
     return _named_pairs(wh, top)
 
 
-def approx_product_affinity(wh: Warehouse, k: int = 3, probe_items: int = 200) -> DataFrame:
-    """Approximate top ``k`` pairs: exact counts, but only pairs among the
-    ``probe_items`` products bought by the most customers are considered."""
-    top = probe_co_occurring(_customer_baskets(wh), "customer_sk", "product_sk", k,
-                             "product1_sk", "product2_sk", "co_purchase_count", probe_items)
+def approx_product_affinity(wh: Warehouse, k: int = 3, probe_items: int = 50) -> DataFrame:
+    """The ``k`` product pairs bought by the most customers, for data where a
+    full pair count is too costly.  Only pairs among the ``probe_items``
+    most-bought products are counted unless a product outside them could
+    still reach the top; then the pruned exact count decides.  The counts
+    returned are exact either way."""
+    top = top_co_occurring(_customer_baskets(wh), "customer_sk", "product_sk", k,
+                           "product1_sk", "product2_sk", "co_purchase_count", probe_items)
     return _named_pairs(wh, top)
 
 

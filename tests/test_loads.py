@@ -121,3 +121,15 @@ def test_catalog_database_and_views(spark, scratch):
     wh.register_views(prefix="t_")
     assert spark.table("t_fact_sales").count() == 8
     spark.catalog.setCurrentDatabase("default")
+
+
+def test_command_line(spark, tmp_path):
+    from retailstar.__main__ import main, parse_args
+    from .fixture import write_sources
+
+    raw = write_sources(spark, str(tmp_path / "raw"))
+    wh_root = str(tmp_path / "wh")
+    assert parse_args(["daily", "--input", raw, "--warehouse", wh_root]).command == "daily"
+    main(["daily", "--input", raw, "--warehouse", wh_root])
+    main(["check", "--warehouse", wh_root])
+    assert open_warehouse(spark, wh_root).fact_sales.count() == 8

@@ -85,12 +85,18 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
     unreadable value becomes null instead of failing the job, and columns the
     file lacks are simply absent (see ``with_default_columns``).
     """
-    names = column_names or CSV_COLUMN_NAMES[table]
-    schema = SCHEMAS[table]
     raw = (spark.read.option("header", True).option("inferSchema", False)
            .option("mode", "PERMISSIVE").option("ignoreLeadingWhiteSpace", False)
            .option("ignoreTrailingWhiteSpace", False).csv(path))
-    wanted = {f.name: f.dataType for f in schema.fields}
+    return cast_csv_columns(raw, table, column_names)
+
+
+def cast_csv_columns(raw: DataFrame, table: str,
+                     column_names: dict[str, str] | None = None) -> DataFrame:
+    """Rename text columns read from a CSV export to warehouse names and cast
+    them to the table's types by name; unknown columns are dropped."""
+    names = column_names or CSV_COLUMN_NAMES[table]
+    wanted = {f.name: f.dataType for f in SCHEMAS[table].fields}
     columns = []
     for csv_name in raw.columns:
         target = names.get(csv_name, csv_name)
@@ -99,6 +105,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
     return raw.select(*columns)
 
 
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header of the CSV files under ``path``."""
+    return spark.read.option("header", True).option("inferSchema", False).csv(path).columns
+
+
 def read_csv_sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The three raw inputs as CSV exports ``<folder>/<name>.csv`` (a file or
     a folder of part files)."""

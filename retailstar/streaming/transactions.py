@@ -14,6 +14,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.measures import percent
@@ -21,6 +22,7 @@ from ..operators.enrich import classify_lines, current_masters
 from ..plans.loads import classify_with_attributes, load_lines
 from ..session import stage
 from ..sources import schemas
+from ..sources.tables import cast_csv_columns, csv_header
 
 STREAM_SALE_COLUMNS = ["order_id", "customer_id", "product_id", "quantity", "sale_date",
                        "store_id", "supplier_id", "price", "total_revenue"]
@@ -32,13 +34,23 @@ def read_transaction_stream(spark: SparkSession, folder: str,
                             max_files_per_trigger: int = 1,
                             file_format: str = "parquet") -> DataFrame:
     """Stream transaction lines from new files in ``folder``, oldest first,
-    at most ``max_files_per_trigger`` files per micro-batch."""
-    reader = (spark.readStream.schema(schemas.TRANSACTION_LINES)
-              .option("maxFilesPerTrigger", max_files_per_trigger)
-              .option("latestFirst", False))
+    at most ``max_files_per_trigger`` files per micro-batch.
+
+    A CSV stream binds columns by position, so the column order is taken
+    from the header of the files already present; every column is read as
+    text and cast by name, as for batch CSV exports.
+    """
     if file_format == "csv":
-        return reader.option("header", True).csv(folder)
-    return reader.format(file_format).load(folder)
+        header = csv_header(spark, folder)
+        text = T.StructType([T.StructField(name, T.StringType()) for name in header])
+        raw = (spark.readStream.schema(text).option("header", True)
+               .option("maxFilesPerTrigger", max_files_per_trigger)
+               .option("ignoreLeadingWhiteSpace", False)
+               .option("ignoreTrailingWhiteSpace", False).csv(folder))
+        return cast_csv_columns(raw, "transaction_lines")
+    return (spark.readStream.schema(schemas.TRANSACTION_LINES)
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("latestFirst", False).format(file_format).load(folder))
 
 
 def master_snapshot(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:

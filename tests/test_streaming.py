@@ -72,3 +72,21 @@ def test_stream_load_equals_batch_load(spark, tmp_path):
     assert _multiset(streamed) == _multiset(batch)
     keys = open_warehouse(spark, root).dim_customer.select("customer_sk").collect()
     assert sorted(r[0] for r in keys) == [1, 2, 3]
+
+
+def test_csv_stream_binds_columns_by_header(spark, tmp_path):
+    src = frames(spark)
+    landing = str(tmp_path / "csv")
+    # Export-style header names in a different order from the schema.
+    exported = src["transaction_lines"].select(
+        F.col("quantity"), F.col("product_id").alias("Product_ID"),
+        F.col("customer_id").alias("Customer_ID"), F.col("order_id").alias("orderID"),
+        F.col("sale_date").alias("date"), "ingested_at", "source_file")
+    exported.coalesce(1).write.option("header", True).csv(landing)
+    out = str(tmp_path / "out")
+    stream = tx.read_transaction_stream(spark, landing, file_format="csv")
+    tx.run_until_drained(tx.start_enrich(stream, src["customer_master"], src["product_master"],
+                                         out, str(tmp_path / "ck")))
+    batch = enrich.enrich(src["transaction_lines"], src["customer_master"], src["product_master"])
+    assert (_multiset(spark.read.parquet(out).select(*tx.STREAM_SALE_COLUMNS))
+            == _multiset(batch.select(*tx.STREAM_SALE_COLUMNS)))

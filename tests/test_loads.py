@@ -133,3 +133,17 @@ def test_command_line(spark, tmp_path):
     main(["daily", "--input", raw, "--warehouse", wh_root])
     main(["check", "--warehouse", wh_root])
     assert open_warehouse(spark, wh_root).fact_sales.count() == 8
+
+
+def test_stored_store_name_never_changes(spark, scratch):
+    loads.warehouse_load(spark, scratch, frames(spark), load_id="one")
+    renamed = [(10 + i, p[1], p[2], p[3], p[4], p[5], p[6].upper(), p[7] + " ")
+               for i, p in enumerate(PRODUCTS)]
+    later = [line(300, 1, "P1", 2, "2019-05-02", 1)]
+    later = [(o, c, p, q, d, t + dt.timedelta(days=3000), f) for (o, c, p, q, d, t, f) in later]
+    loads.warehouse_load(spark, scratch, frames(spark, lines=later, products=renamed),
+                         load_id="two")
+    wh = open_warehouse(spark, scratch)
+    assert {r.store_id: r.store_name for r in wh.dim_store.collect()} == {1: "North", 2: "South"}
+    assert {r.supplier_id: r.supplier_name for r in wh.dim_supplier.collect()} == {
+        10: "Acme", 20: "Bolt"}

@@ -147,3 +147,25 @@ def test_stored_store_name_never_changes(spark, scratch):
     assert {r.store_id: r.store_name for r in wh.dim_store.collect()} == {1: "North", 2: "South"}
     assert {r.supplier_id: r.supplier_name for r in wh.dim_supplier.collect()} == {
         10: "Acme", 20: "Bolt"}
+
+
+def test_constraint_check_finds_each_fault(spark, scratch):
+    from retailstar.sources.warehouse import Warehouse
+
+    wh = loads.warehouse_load(spark, scratch, frames(spark))
+    customers = wh.dim_customer
+    # Made-up faults for the test: an over-long age band, a repeated customer
+    # id and a fact pointing at a product that does not exist.
+    long_age = customers.withColumn(
+        "age", F.when(F.col("customer_id") == 1, F.lit("18-25 years")).otherwise(F.col("age")))
+    repeated = long_age.unionByName(long_age.where("customer_id = 3")
+                                    .withColumn("customer_sk", F.lit(99).cast("bigint")))
+    facts = wh.fact_sales.withColumn(
+        "product_sk", F.when(F.col("sales_sk") == 1, F.lit(77).cast("bigint"))
+        .otherwise(F.col("product_sk")))
+    broken = Warehouse(**{**wh.tables(), "dim_customer": repeated, "fact_sales": facts})
+    found = {(r.table_name, r.rule): r.violations
+             for r in quality.check_constraints(broken).collect() if r.violations}
+    assert found == {("dim_customer", "max_length"): 1,
+                     ("dim_customer", "unique_natural_key"): 2,
+                     ("fact_sales", "fk_product"): 1}

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, decontamination, embeddings, licenses, repeats, similar_texts, token_files, toxicity, urls
+from retailstar.llm import bpe, decontamination, embeddings, licenses, repeats, similar_texts, suffix_tree, token_files, toxicity, urls
 from retailstar.session import scratch_path
 
 #: Site sections to keep or drop: host, start of the path, verdict.
@@ -93,3 +93,13 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share 85 % of their four-word shingles."""
     return similar_texts.link_similar_texts(_table(spark, folder, "documents"), size=4, percent=85)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model that never saw one document
+    in seven."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    docs = _table(spark, folder, "documents")
+    model = suffix_tree.fit(docs.where(~held_out))
+    scored = suffix_tree.score_texts(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tree.total).cast("long").alias("train_tokens"), "base_score", "score")

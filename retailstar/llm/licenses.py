@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from retailstar.llm.words import SYMBOLS, hash_words, slices, window_hashes
+from retailstar.llm.words import SYMBOLS, distinct, hash_words, slices, window_hashes
 
 #: Usual short notices by SPDX identifier.
 NOTICES = {
@@ -30,8 +30,8 @@ def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct word bigrams and the text each is in. Case and symbols don't count."""
     words = hash_words(texts, SYMBOLS, lower=True)
     pairs, starts = window_hashes(words, 2)
-    found = np.unique(np.stack([words.owners()[starts].astype(np.uint64), pairs]), axis=1) if len(pairs) else np.zeros((2, 0), np.uint64)
-    return found[1], found[0].astype(np.int64)
+    owners, grams, _ = distinct(words.owners()[starts], pairs)
+    return grams, owners
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, dice: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -49,10 +49,11 @@ def _anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, np.ndar
     return starts, least, place
 
 
-def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text", tidy: bool = True) -> DataFrame:
     """Remove each word covered by a window of words that also starts anywhere
     else, in the same text or another: one row for each input row with the id,
     `n_words`, `n_removed` and `kept`, the other words joined by single blanks.
+    Without `tidy`, a text that loses nothing is kept as it stands.
 
     Windows are judged on the texts as given. Words are parted by ASCII white
     space and compared byte by byte (by 64-bit hashes). Null, empty and short
@@ -123,7 +124,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
                     keep = np.cumsum(edges[:-1]) == 0
                     words = [words[i] for i in np.flatnonzero(keep)]
                 removed.append(sizes[-1] - len(words))
-                kept.append(b" ".join(words).decode())
+                kept.append(b" ".join(words).decode() if tidy or removed[-1] else text)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())], [id_col, "n_words", "n_removed", "kept"])
 
     kind = rows.schema["id"].dataType.simpleString()

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from retailstar.llm.bloom import BlockedBloom
 from retailstar.llm.components import connected_components
-from retailstar.llm.words import hash_words, mix, slices, window_hashes
+from retailstar.llm.words import distinct, hash_words, mix, slices, window_hashes
 from retailstar.session import stage
 
 _PARTS = 16  # of the hash range, for the suffix bound
@@ -35,11 +35,7 @@ def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         own = words.owners()[at]
         whole = lengths[own] == n
         grams, owner = np.append(grams, mix(short[whole] + np.uint64(n))), np.append(owner, own[whole])
-    order = np.lexsort((grams, owner))
-    grams, owner = grams[order], owner[order]
-    new = np.ones(len(grams), bool)
-    new[1:] = (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1])
-    grams, owner = grams[new], owner[new]
+    owner, grams, _ = distinct(owner, grams)
     return grams, np.searchsorted(owner, np.arange(len(texts) + 1))
 
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailstar.llm.words import SYMBOLS, hash_words, slices
+from retailstar.llm.words import SYMBOLS, distinct, hash_words, slices
 from retailstar.session import stage
 
 #: A word counts as itself and by its first bytes, so that new forms of known words are weighted too.
@@ -98,11 +98,10 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_te
             toxic = batch.column(1).to_numpy() == 1
             for stem in STEMS:
                 words = hash_words(batch.column(0), SYMBOLS, lower=True, stem=stem)
-                owner = words.owners()
                 # Once for each document: a text that repeats a word tells no more.
-                keys = np.unique(np.stack([words.hashes ^ np.uint64(stem), owner.astype(np.uint64)]), axis=1) if len(owner) else np.zeros((2, 0), np.uint64)
-                found, at = np.unique(keys[0], return_inverse=True)
-                bad = np.bincount(at, toxic[keys[1].astype(int)], len(found))
+                owners, keys, _ = distinct(words.owners(), words.hashes ^ np.uint64(stem))
+                found, at = np.unique(keys, return_inverse=True)
+                bad = np.bincount(at, toxic[owners], len(found))
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(bad.astype(np.int64)), pa.array(np.bincount(at, minlength=len(found)))], ["key", "bad", "n"])
 
     counts = sample.mapInArrow(count, "key long, bad long, n long").groupBy("key").agg(F.sum("bad").alias("bad"), F.sum("n").alias("n"))

@@ -135,3 +135,13 @@ def window_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     room = np.repeat(words.bounds[1:], np.diff(words.bounds))[:n]
     starts = np.flatnonzero(np.arange(n) + size <= room)
     return hashes[starts], starts
+
+
+def distinct(owners: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of text and hash in ascending order, and how often each occurs."""
+    order = np.lexsort((hashes, owners))
+    owners, hashes = owners[order], hashes[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (owners[1:] != owners[:-1])
+    first = np.flatnonzero(new)
+    return owners[first], hashes[first], np.diff(np.append(first, len(order)))

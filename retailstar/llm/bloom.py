@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.session import stage
+
 _WORDS = 8  # 64-bit words in a block; a key sets one bit in each
 
 
@@ -18,10 +20,11 @@ class BlockedBloom:
     key count; beyond that only more absent keys pass."""
 
     def __init__(self, keys: DataFrame, column: str, bits_per_key: int = 16, most_bytes: int = 32 << 20) -> None:
+        keys = stage(keys.select(F.col(column).alias("key")), "keys")
         wanted = math.ceil(keys.count() * bits_per_key / (64 * _WORDS))
         self.blocks = min(most_bytes // (8 * _WORDS), wanted) | 1
         masks = [F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {16 + 6 * i}) & 63 as int))")).alias(f"w{i}") for i in range(_WORDS)]
-        blocks = keys.select(F.col(column).alias("key")).groupBy(F.pmod("key", F.lit(self.blocks)).alias("block")).agg(*masks).toPandas()
+        blocks = keys.groupBy(F.pmod("key", F.lit(self.blocks)).alias("block")).agg(*masks).toPandas()
         self.table = np.zeros((self.blocks, _WORDS), np.uint64)
         self.table[blocks["block"].to_numpy(np.int64)] = blocks[[f"w{i}" for i in range(_WORDS)]].to_numpy(np.int64).view(np.uint64)
 

@@ -99,19 +99,15 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
 
     # First every text meets one hub for each n-gram. Where that connects all
     # texts with the n-gram, no pair is left to test; the others all meet.
-    hubs = prefixes.groupBy("gram").agg(F.min(F.struct("node", "n", "place")).alias("hub"), F.count("*").alias("met")).where("met > 1")
-    star = prefixes.join(hubs, "gram").select(*_side("a"), *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("node", "n", "place")))
-    links = stage(_verified(_bounded(star, percent), sets, percent), "links")
-    joined = connected_components(links)
-    placed = prefixes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    hubs = prefixes.groupBy("gram").agg(F.min(F.struct("node", "n", "place")).alias("hub"))
+    star = prefixes.select("gram", *_side("a")).join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("node", "n", "place"))), "gram")
+    links = stage(_verified(_pairs(star.where(_may_link(percent))), sets, percent), "links")
+    placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
     left = stage(placed.join(split, "gram", "left_semi"), "left")
-    groups = left.select("gram", "component").distinct()
-    apart = groups.alias("x").join(groups.alias("y"), "gram").where("x.component < y.component").select("gram", F.col("x.component").alias("p"), F.col("y.component").alias("q"))
-    one = left.select("gram", F.col("component").alias("p"), *_side("a"))
-    two = left.select("gram", F.col("component").alias("q"), *_side("b"))
-    rest = apart.join(one, ["gram", "p"]).join(two, ["gram", "q"])
-    links = links.union(_verified(_bounded(rest, percent), sets, percent))
+    one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), *_side(x)) for x in "ab")
+    apart = one.join(two.withColumnRenamed("gram", "met"), (F.col("gram") == F.col("met")) & (F.col("component_a") < F.col("component_b")) & _may_link(percent))
+    links = links.union(_verified(_pairs(apart), sets, percent))
 
     nodes = connected_components(links)
     own = texts.select("id", "n", "node")
@@ -140,15 +136,16 @@ def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.select("node", "n", alone.alias("alone"), F.posexplode(first).alias("k", "gram")).select("gram.gram", "node", "n", (F.col("k") + F.col("alone")).alias("place"))
 
 
-def _bounded(pairs: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs that their lengths and the places of a shared n-gram allow."""
-    least = (F.col("n_a") + F.col("n_b")) * percent / (100 + percent)
+def _may_link(percent: int) -> Column:
+    """Whether two texts' lengths, and the places of an n-gram as the first
+    that they share, allow a link. Every linked pair passes at its first one."""
     after = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    # The n-gram found is not the first they share if more lie before it, so places bound from there on only.
-    before = F.least("place_a", "place_b")
-    fits = pairs.where((F.col("node_a") != F.col("node_b")) & near & (after + before >= least - 1e-6))
-    return fits.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+    return (F.col("node_a") != F.col("node_b")) & near & ((100 + percent) * after >= percent * (F.col("n_a") + F.col("n_b")))
+
+
+def _pairs(met: DataFrame) -> DataFrame:
+    return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -21,6 +21,7 @@ from retailstar.llm.words import distinct, hash_words, mix, slices, window_hashe
 from retailstar.session import stage
 
 _PARTS = 16  # of the hash range, for the suffix bound
+_PLACE = ("node", "n", "place", "before")  # where a text has an n-gram
 
 
 def _sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -99,8 +100,8 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
 
     # First every text meets one hub for each n-gram. Where that connects all
     # texts with the n-gram, no pair is left to test; the others all meet.
-    hubs = prefixes.groupBy("gram").agg(F.min(F.struct("node", "n", "place")).alias("hub"))
-    star = prefixes.select("gram", *_side("a")).join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in ("node", "n", "place"))), "gram")
+    hubs = prefixes.groupBy("gram").agg(F.min(F.struct(*_PLACE)).alias("hub"))
+    star = prefixes.select("gram", *_side("a")).join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _PLACE)), "gram")
     links = stage(_verified(_pairs(star.where(_may_link(percent))), sets, percent), "links")
     placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
@@ -120,28 +121,32 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
 
 
 def _side(side: str) -> list[Column]:
-    return [F.col(c).alias(f"{c}_{side}") for c in ("node", "n", "place")]
+    return [F.col(c).alias(f"{c}_{side}") for c in _PLACE]
 
 
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The n-grams that a text must share with any partner, by their place in
-    its order from rare to frequent: `gram`, `node`, `n`, `place`. Those that
-    no other text has come first and are left out."""
+    its order from rare to frequent: `gram`, `node`, `n`, `place`, and the
+    n-gram `before` it. Those that no other text has come first and are left out."""
     grams = sets.select("node", "n", F.explode("grams").alias("gram"))
     frequent = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
     ranked = grams.join(frequent, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("ranked"))
     alone = (F.col("n") - F.size("ranked")).cast("int")
     length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     first = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), length - alone))
-    return ranked.select("node", "n", alone.alias("alone"), F.posexplode(first).alias("k", "gram")).select("gram.gram", "node", "n", (F.col("k") + F.col("alone")).alias("place"))
+    listed = ranked.select("node", "n", alone.alias("alone"), first.alias("first")).select("*", F.posexplode("first").alias("k", "met"))
+    before = F.when(F.col("k") > 0, F.get("first", F.col("k") - 1)["gram"])
+    return listed.select("met.gram", "node", "n", (F.col("k") + F.col("alone")).alias("place"), before.alias("before"))
 
 
 def _may_link(percent: int) -> Column:
     """Whether two texts' lengths, and the places of an n-gram as the first
-    that they share, allow a link. Every linked pair passes at its first one."""
+    that they share, allow a link. Every linked pair passes at its first one;
+    after equal n-grams it can't be the first."""
     after = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
     near = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    return (F.col("node_a") != F.col("node_b")) & near & ((100 + percent) * after >= percent * (F.col("n_a") + F.col("n_b")))
+    first = F.coalesce(F.col("before_a") != F.col("before_b"), F.lit(True))
+    return (F.col("node_a") != F.col("node_b")) & first & near & ((100 + percent) * after >= percent * (F.col("n_a") + F.col("n_b")))
 
 
 def _pairs(met: DataFrame) -> DataFrame:

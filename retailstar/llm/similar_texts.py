@@ -98,14 +98,19 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
     sets = stage(chosen.dropDuplicates(["node"]), "sets")
     prefixes = stage(_prefixes(sets, percent), "prefixes")
 
-    # First every text meets one hub for each n-gram. Where that connects all
-    # texts with the n-gram, no pair is left to test; the others all meet.
-    hubs = prefixes.groupBy("gram").agg(F.min(F.struct(*_PLACE)).alias("hub"))
-    star = prefixes.select("gram", *_side("a")).join(hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in _PLACE)), "gram")
-    links = stage(_verified(_pairs(star.where(_may_link(percent))), sets, percent), "links")
-    placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
-    left = stage(placed.join(split, "gram", "left_semi"), "left")
+    # Texts first meet one hub for each n-gram: the same for many n-grams, then
+    # a different one for each. Where that connects all texts with an n-gram,
+    # no pair is left to test; all others that are still apart meet.
+    links, left = None, prefixes.withColumn("component", F.col("node"))
+    for hub in (F.col("node"), F.xxhash64("gram", "node")):
+        hubs = left.groupBy("gram").agg(F.min_by(F.struct(*_PLACE, "component"), F.struct(hub, "node")).alias("hub"))
+        hubs = hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in (*_PLACE, "component")))
+        star = left.select("gram", F.col("component").alias("component_a"), *_side("a")).join(hubs, "gram")
+        found = _verified(_pairs(star.where((F.col("component_a") != F.col("component_b")) & _may_link(percent))), sets, percent)
+        links = stage(found if links is None else links.union(found), "links")
+        placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
+        left = stage(placed.join(split, "gram", "left_semi"), "left")
     one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), *_side(x)) for x in "ab")
     apart = one.join(two.withColumnRenamed("gram", "met"), (F.col("gram") == F.col("met")) & (F.col("component_a") < F.col("component_b")) & _may_link(percent))
     links = links.union(_verified(_pairs(apart), sets, percent))

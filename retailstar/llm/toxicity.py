@@ -25,6 +25,8 @@ from retailstar.session import stage
 STEMS = (0, 6, 5, 4)
 #: Weight of words that tell nothing: a passage must earn its length.
 IDLE = -0.25
+#: Surprise from which a passage counts as toxic by itself: one in a hundred clean texts.
+RARE = -math.log(0.01)
 
 
 class Passage(NamedTuple):
@@ -39,27 +41,35 @@ class Model(NamedTuple):
     keys: np.ndarray
     weights: np.ndarray
     decay: float
+    rate: float
     slope: float
     offset: float
 
     def weigh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Weights of all words, and where each text's words begin and end."""
         out = bounds = None
-        for stem in STEMS[::-1]:  # the whole word, if known, has the last say
+        for stem in STEMS:  # the most telling form of a word decides
             words = hash_words(texts, SYMBOLS, lower=True, stem=stem)
             keys = words.hashes ^ np.uint64(stem)
             if out is None:
                 out, bounds = np.full(len(keys), IDLE), words.bounds
             if len(self.keys):
                 at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-                known = self.keys[at] == keys
-                out[known] = self.weights[at[known]]
+                told = np.where(self.keys[at] == keys, self.weights[at], 0.0)
+                out = np.where(np.abs(told) > np.abs(out), told, out)
         return out, bounds
 
-    def evidence(self, passages: list[Passage], words: int) -> float:
-        """Surprise at the passages of a clean text of so many words: the sum
-        over those that chance alone would not bring."""
-        return sum(max(0.0, self.decay * p.score - math.log(words + 1)) for p in passages)
+    def surprise(self, score: float, words: int) -> float:
+        """Negative log of the chance that a clean text of so many words holds
+        a passage of that score. Chance passages above a score are as many as
+        the words times `rate`, and fall off exponentially with the score."""
+        expected = self.rate * (words + 1) * math.exp(-self.decay * score)
+        return -math.log(max(1e-300, -math.expm1(-expected)))
+
+    def evidence(self, scores: list[float], words: int) -> float:
+        """Surprise at the highest passage and at all others that are rare too."""
+        first, *others = sorted((self.surprise(s, words) for s in scores), reverse=True) or [0.0]
+        return first + sum(x for x in others if x > RARE)
 
     def score(self, evidence: float) -> float:
         return 1 / (1 + math.exp(-max(-60.0, min(60.0, self.slope * evidence + self.offset))))
@@ -84,9 +94,10 @@ def top_passages(weights: np.ndarray) -> list[Passage]:
     return [Passage(first, end, high - low) for low, high, first, end in kept]
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_terms: int = 50_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_terms: int = 50_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", strength: float = 20.0) -> Model:
     """Learn from the labelled documents, at most `most_labelled` of them,
-    drawn by a hash of their ids. Null labels and ids are left out. Without
+    drawn by a hash of their ids. The prior weighs as much as `strength`
+    documents of each kind. Null labels and ids are left out. Without
     both kinds of label every text scores the share of toxic labels."""
     drawn = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     drawn = drawn.orderBy(F.xxhash64("id"), "id", "label").limit(most_labelled)
@@ -109,15 +120,17 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_te
     bad, good = totals.get(1, 0), totals.get(0, 0)
     if not bad or not good:
         share = (bad + 0.5) / (bad + good + 1)
-        return Model(np.zeros(0, np.uint64), np.zeros(0), 1.0, 0.0, math.log(share / (1 - share)))
-    prior = F.col("n") / (bad + good)  # one document's worth of the overall frequency
+        return Model(np.zeros(0, np.uint64), np.zeros(0), 1.0, 1.0, 0.0, math.log(share / (1 - share)))
+    prior = F.col("n") * strength / (bad + good)
     a, b = F.col("bad") + prior, F.col("n") - F.col("bad") + prior
-    odds = F.log(a / (bad + 1 - a + 1e-3)) - F.log(b / (good + 1 - b + 1e-3))
-    ranked = counts.where("n >= 3").select("key", odds.alias("weight"), (odds / F.sqrt(1 / a + 1 / b)).alias("z"))
-    terms = ranked.where("abs(z) > 2 or weight > 3").orderBy(F.abs("z").desc(), "key").limit(most_terms).toPandas()
+    odds = F.log(a / (bad + strength - a + 1)) - F.log(b / (good + strength - b + 1))
+    # Two standard errors less: a few copies of one text prove little. One less
+    # again, so that many slightly suspect words don't add up to a passage.
+    sure = F.signum("odds") * F.greatest(F.lit(0.0), F.abs("odds") - 2 * F.sqrt(1 / a + 1 / b) - 1)
+    terms = counts.withColumn("odds", odds).select("key", sure.alias("weight")).where("weight <> 0").orderBy(F.abs("weight").desc(), "key").limit(most_terms).toPandas()
     keys = terms["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
-    model = Model(keys[order], np.clip(terms["weight"].to_numpy(float)[order], -2, 8), 1.0, 1.0, 0.0)
+    model = Model(keys[order], np.clip(terms["weight"].to_numpy(float)[order], -2, 8), 1.0, 1.0, 1.0, 0.0)
     return _calibrate(model, sample)
 
 
@@ -128,16 +141,18 @@ def _calibrate(model: Model, sample: DataFrame) -> Model:
         for batch in slices(batches, "text"):
             weights, bounds = model.weigh(batch.column(0))
             best = [[p.score for p in top_passages(weights[a:b])] for a, b in zip(bounds, bounds[1:], strict=False)]
-            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(np.diff(bounds)), pa.array([sorted(x)[-20:] for x in best], pa.list_(pa.float64()))], ["label", "words", "scores"])
+            yield pa.RecordBatch.from_arrays([batch.column(1), pa.array(np.diff(bounds)), pa.array(best, pa.list_(pa.float64()))], ["label", "words", "scores"])
 
     seen = sample.mapInArrow(scan, "label int, words long, scores array<double>").toPandas()
     label, words = seen["label"].to_numpy(float), seen["words"].to_numpy(float)
     top = np.array([max(x, default=0.0) for x in seen["scores"]])
-    # The largest of n chance scores lies near log(n) / decay.
     clean = (label == 0) & (words > 0)
-    spread = top[clean].std() * math.sqrt(6) / math.pi if clean.any() else 1.0
-    model = model._replace(decay=float(np.clip(1 / max(spread, 1e-3), 0.5, 3.0)))
-    x = np.array([model.evidence([Passage(0, 0, s) for s in scores], int(n)) for scores, n in zip(seen["scores"], words, strict=True)])
+    if clean.any():
+        # Scale of the extreme-value distribution from its median and top hundredth.
+        middle, high = np.quantile(top[clean], [0.5, 0.99])
+        decay = float(np.clip(4.23 / max(high - middle, 1e-3), 0.5, 3.0))
+        model = model._replace(decay=decay, rate=0.01 * math.exp(decay * high) / float(words[clean].mean() + 1))
+    x = np.array([model.evidence(list(scores), int(n)) for scores, n in zip(seen["scores"], words, strict=True)])
     scale = x.std() or 1.0
     u, w = np.stack([x / scale, np.ones(len(x))], 1), np.zeros(2)
     for _ in range(50):  # Newton's method with a slight pull to zero
@@ -161,9 +176,8 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
             scores, found = [], []
             for a, b in zip(bounds, bounds[1:], strict=False):
                 passages = top_passages(weights[a:b])
-                scores.append(model.score(model.evidence(passages, int(b - a))))
-                limit = math.log(b - a + 1) / model.decay
-                found.append([{"start": p.start, "end": p.end, "weight": p.score} for p in passages if p.score > limit])
+                scores.append(model.score(model.evidence([p.score for p in passages], int(b - a))))
+                found.append([{"start": p.start, "end": p.end, "weight": p.score} for p in passages if model.surprise(p.score, int(b - a)) > RARE])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64()), pa.array(found, pa.list_(passage))], [id_col, "score", "passages"])
 
     rows = docs.select(id_col, text_col)

@@ -262,6 +262,19 @@ def incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return report.withColumn("load_id", F.to_date("load_id")).orderBy("load_id")
 
 
+def reload_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Load once, then try the rejected lines again with the later master
+    files; returns each line tried with its reason (null if loaded now)."""
+    s = _sources(spark, folder)
+    root = scratch_path(spark, "warehouse")
+    loads.warehouse_load(spark, root, s)
+    newer = []
+    for name, key in (("customer_master", "customer_id"), ("product_master", "product_id")):
+        update = spark.read.parquet(f"{folder}/{name}_update.parquet").select(s[name].columns)
+        newer.append(s[name].join(update.select(key), key, "left_anti").select(s[name].columns).union(update))
+    return loads.reload_rejects(spark, root, *newer)
+
+
 def layout_facts(spark: SparkSession, folder: str) -> DataFrame:
     _loaded_root = scratch_path(spark, "warehouse")
     loads.warehouse_load(spark, _loaded_root, _sources(spark, folder))

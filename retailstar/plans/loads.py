@@ -12,20 +12,26 @@ at any point:
    maximum, so issued keys and stored attributes never change;
 4. re-read the dimensions, resolve the fact's surrogate keys, number the
    facts after the largest key in the load log and overwrite exactly the
-   load's ``(year, load_id)`` partitions of ``fact_sales``;
+   load's own ``(year, load_id)`` partitions of ``fact_sales``;
 5. append the load's row to ``load_log``.
 
-Replaying a load id finds no new members and rewrites its own fact
-partitions with the numbers its log row records, so it changes nothing; a
-load that crashed before step 5 is simply run again.  The log keeps loads
-from listing the ever-growing partitioned tables.  One writer per warehouse
-is assumed, and one call either replays stored loads or adds new ones.
+A load is known by its id and its content.  The same lines under the same id
+replace all that the earlier run stored: facts, rejects, log row.  Other lines
+under a used id are another delivery and get the id with the next free number
+(``2017-03-01``, ``2017-03-01.2`` …), so they never touch stored facts.  A
+repeat keeps its keys unless the number of its sales changed.  The log keeps
+loads from listing the ever-growing partitioned tables; its latest row for an
+id holds.  One writer per warehouse is assumed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from decimal import Decimal
+from urllib.parse import quote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..functions.measures import line_revenue
 from ..operators.dimensions import DIMENSIONS, insert_if_absent
@@ -40,6 +46,7 @@ from ..sources.warehouse import (Warehouse, open_warehouse, read_if_stored, read
 from .reports import REPORTS, register_store_quarterly_view
 
 FULL_LOAD = "full"
+RELOADED = "+reloaded"  # after the id of the load whose rejects were loaded later
 
 
 def arrival_day(ts: Column | str = "ingested_at") -> Column:
@@ -70,80 +77,162 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame | None:
     return read_if_stored(spark, root, name)
 
 
-def _fact_start(log: DataFrame | None, load_ids: list[str]) -> int:
-    """First sales_sk − 1 for the loads being written.
-
-    A load id already in the log is a replay: it keeps the numbers it was
-    given.  Otherwise numbering continues after the largest logged key.
-    """
+def read_log(spark: SparkSession, root: str) -> DataFrame:
+    """The latest log row of each load."""
+    log = _read(spark, root, "load_log")
     if log is None:
-        return 0
-    first = log.where(F.col("load_id").isin(load_ids)).agg(F.min("first_sales_sk")).first()[0]
-    if first is not None:
-        return int(first) - 1
-    last = log.agg(F.max("last_sales_sk")).first()[0]
-    return int(last) if last is not None else 0
+        return spark.createDataFrame([], STORED["load_log"])
+    latest = log.groupBy("load_id").agg(F.max_by(F.struct(*log.columns), "attempt").alias("row"))
+    return latest.select("row.*")
+
+
+def _fact_start(logged: dict[str, Row], counts: dict[str, int]) -> int:
+    """First sales_sk − 1 for the loads being written: the old one when all of
+    them are repeats with as many sales as before, else after the largest key
+    ever given."""
+    if counts and all(i in logged for i in counts):
+        before = [logged[i] for i in counts if logged[i].facts_loaded]
+        if before and all(logged[i].facts_loaded == n for i, n in counts.items()):
+            first = min(r.first_sales_sk for r in before)
+            if max(r.last_sales_sk for r in before) - first + 1 == sum(counts.values()):
+                return first - 1
+    return max((r.last_sales_sk or 0 for r in logged.values()), default=0)
+
+
+def _free_id(load_id: str, content: str, logged: dict[str, Row]) -> str:
+    """The id itself, or numbered, that is unused or holds the same content."""
+    tried, number = load_id, 1
+    while tried in logged and logged[tried].content != content:
+        number += 1
+        tried = f"{load_id}.{number}"
+    return tried
+
+
+def _clear(spark: SparkSession, root: str, table: str, partitions: list[dict[str, object]]) -> None:
+    """Replace stored partitions by empty ones."""
+    for keys in partitions:
+        schema = T.StructType([f for f in STORED[table].fields if f.name not in keys])
+        folder = "/".join(f"{k}={quote(str(v), safe=' -_.~+!$&(),;@')}" for k, v in keys.items())
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{table_path(root, table)}/{folder}")
+
+
+def _write_rejects(rejects: DataFrame, root: str) -> None:
+    # Range-partition on the load so each load's rows sit in few tasks (few
+    # files per folder) while a large load is still split across tasks.
+    spread = rejects.repartitionByRange(_partitions(rejects.sparkSession), "load_id", "ingested_at")
+    (spread.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(table_path(root, "quarantine")))
 
 
 def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: DataFrame,
-               products: DataFrame, load_id: str | None = None,
+               products: DataFrame, load_id: str | Column | None = None,
                masters_are_current: bool = False) -> DataFrame:
     """Load transaction lines into the warehouse at ``root``.
 
-    ``load_id`` names the load; when it is None each line's load id is its
-    day of arrival, so one call can backfill many daily loads at once with
-    the same tables as running them one by one in day order.  Returns one
-    row per load id written (see ``load_report``).
+    ``load_id`` names the load, or gives each line's load as a column; when it
+    is None each line's load id is its day of arrival, so one call can
+    backfill many daily loads at once with the same tables as running them one
+    by one in day order.  Returns one row per load id written (see
+    ``load_report``).
     """
     if not masters_are_current:
         customers, products = current_masters(customers, products)
+    given = load_id if isinstance(load_id, Column) else _load_id_column(load_id, "ingested_at")
     classified = stage(classify_with_attributes(lines, customers, products)
-                       .withColumn("load_id", _load_id_column(load_id, "ingested_at")),
-                       "classified")
-    load_ids = [r[0] for r in classified.select("load_id").distinct().collect()]
-
-    rejects = classified.where(F.col("reason").isNotNull()).select(
-        "order_id", "customer_id", "product_id", "quantity",
-        F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason", "load_id")
-    # Range-partition on the load so each load's rows sit in few tasks (few
-    # files per folder) while a large load is still split across tasks.
-    rejects = rejects.repartitionByRange(_partitions(spark), "load_id", "ingested_at")
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("load_id").parquet(table_path(root, "quarantine")))
-
-    sales = classified.where(F.col("reason").isNull()).select(*ENRICHED_COLUMNS,
-                                                             "ingested_at", "load_id")
-    added_members = {}
+                       .withColumn("load_id", given), "classified")
+    line = F.xxhash64("order_id", "customer_id", "product_id", "quantity", "sale_date_text", "ingested_at")
+    sold = F.col("reason").isNull()
+    found = classified.groupBy("load_id").agg(
+        F.concat_ws(":", F.count(F.lit(1)), F.sum(line.cast("decimal(38,0)"))).alias("content"),
+        F.count_if(sold).alias("sales"), F.count_if(~sold).alias("rejects"),
+        F.collect_set(F.when(sold, F.year("sale_date"))).alias("years")).collect()
+    logged = {r.load_id: r for r in read_log(spark, root).collect()}
+    ids = {r.load_id: _free_id(r.load_id, r.content, logged) for r in found}
+    renamed = {old: new for old, new in ids.items() if old != new}
+    if renamed:
+        names = F.create_map(*(F.lit(x) for pair in renamed.items() for x in pair))
+        classified = classified.withColumn("load_id", F.coalesce(F.try_element_at(names, F.col("load_id")), F.col("load_id")))
+    repeats = [r for r in found if ids[r.load_id] in logged]
+    # What was loaded later from a repeated load's rejects is part of it again.
+    reloaded = [i for i in logged for r in repeats if i.startswith(ids[r.load_id] + RELOADED)]
+    stale = []
+    if repeats:
+        years = {ids[r.load_id]: set(r.years) for r in repeats}
+        stored = _read(spark, root, "fact_sales").where(F.col("load_id").isin([*years, *reloaded]))
+        stale = [{"year": r.year, "load_id": r.load_id} for r in stored.select("year", "load_id").distinct().collect()
+                 if r.year not in years.get(r.load_id, set())]
+
+    if any(r.rejects for r in found) or _read(spark, root, "quarantine") is None:
+        _write_rejects(classified.where(F.col("reason").isNotNull()).select(
+            "order_id", "customer_id", "product_id", "quantity",
+            F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason", "load_id"), root)
+    _clear(spark, root, "quarantine", [{"load_id": ids[r.load_id]} for r in repeats if not r.rejects
+                                       and logged[ids[r.load_id]].lines > logged[ids[r.load_id]].facts_loaded])
+
+    sales = classified.where(sold).select(*ENRICHED_COLUMNS, "ingested_at", "load_id")
     for dim in DIMENSIONS:
-        stored = _read(spark, root, dim.table)
-        added = (insert_if_absent(stored, sales, dim, stored_max(stored, dim.key))
-                 .withColumn("load_id", _load_id_column(load_id, "first_seen")))
+        members = _read(spark, root, dim.table)
+        added = insert_if_absent(members, sales, dim, stored_max(members, dim.key))
+        if isinstance(load_id, Column) or renamed:
+            natural = F.col("sale_date").alias("date") if dim.natural_key == "date" else F.col(dim.natural_key)
+            first = sales.groupBy(natural).agg(F.min_by("load_id", "ingested_at").alias("load_id"))
+            added = added.join(first, dim.natural_key)
+        else:
+            added = added.withColumn("load_id", _load_id_column(load_id, "first_seen"))
         added.write.mode("append").parquet(table_path(root, dim.table))
-        added_members[dim.table] = added
 
     dims = {dim.table: read_stored(spark, root, dim.table) for dim in DIMENSIONS}
-    log = _read(spark, root, "load_log")
-    start = _fact_start(log, load_ids)
+    start = _fact_start(logged, {ids[r.load_id]: r.sales for r in found})
     facts = number_facts(fact_rows(sales, dims, keep=("load_id",)), start, keep=("load_id",))
     (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "load_id").parquet(table_path(root, "fact_sales")))
-
-    report = _this_load_report(classified, added_members, facts)
-    logged = (set() if log is None else
-              {r[0] for r in log.where(F.col("load_id").isin(load_ids))
-               .select("load_id").distinct().collect()})
-    new_rows = report.where(~F.col("load_id").isin(list(logged))) if logged else report
-    new_rows.select(*STORED["load_log"].fieldNames()).write.mode("append").parquet(
+    _clear(spark, root, "fact_sales", stale)
+
+    content = spark.createDataFrame(
+        [(ids[r.load_id], r.content, logged[ids[r.load_id]].attempt + 1 if ids[r.load_id] in logged else 1) for r in found],
+        "load_id string, content string, attempt int")
+    report = _this_load_report(classified, dims, facts).join(content, "load_id")
+    gone = spark.createDataFrame([(i, 0, 0, Decimal(0), 0, 0, None, logged[i].last_sales_sk, "", logged[i].attempt + 1)
+                                  for i in reloaded], STORED["load_log"])
+    report.select(*STORED["load_log"].fieldNames()).union(gone).write.mode("append").parquet(
         table_path(root, "load_log"))
     return report.select("load_id", "lines", "facts_loaded", "revenue", "new_customers",
-                         "new_products")
+                         "new_products").orderBy("load_id")
 
 
-def _this_load_report(classified: DataFrame, added: dict[str, DataFrame],
+def reload_rejects(spark: SparkSession, root: str, customers: DataFrame,
+                   products: DataFrame) -> DataFrame:
+    """Try all quarantined lines again with newer masters.
+
+    Lines that are sales now are added to the facts, as loads of their own
+    named after the loads that rejected them, and leave the quarantine; the
+    others stay with their present reason.  Stored facts are left as they are,
+    and running it again changes nothing.  A crash between the two writes is
+    repaired by running it again.  Returns every line tried, with its
+    ``reason`` (null if loaded) and revenue.
+    """
+    customers, products = current_masters(customers, products)
+    tried = stage(classify_with_attributes(_read(spark, root, "quarantine"), customers, products), "retried")
+    columns = ["order_id", "customer_id", "product_id", "quantity", "ingested_at", "load_id"]
+    given = F.col("sale_date_text").alias("sale_date")
+    loaded = tried.where(F.col("reason").isNull())
+    touched = [r.load_id for r in loaded.select("load_id").distinct().collect()]
+    if touched:
+        load_lines(spark, root, loaded.select(*columns, given), customers, products,
+                   load_id=F.concat("load_id", F.lit(RELOADED)), masters_are_current=True)
+    left = tried.where(F.col("reason").isNotNull()).select(*columns, given, "reason")
+    kept = {r.load_id for r in left.select("load_id").distinct().collect()}
+    if kept:
+        _write_rejects(left, root)
+    _clear(spark, root, "quarantine", [{"load_id": i} for i in touched if i not in kept])
+    return tried.select(*columns[:4], given, "ingested_at", "reason",
+                        F.when(F.col("reason").isNull(), F.col("total_revenue")).alias("total_revenue"))
+
+
+def _this_load_report(classified: DataFrame, dims: dict[str, DataFrame],
                       facts: DataFrame) -> DataFrame:
-    """Per load id of one call: lines, facts, revenue, new members and the
-    range of fact keys, from the call's own staged rows (no listing of the
-    stored tables)."""
+    """Per load id of one call: lines, facts, revenue, the members it added
+    (also in a run that crashed) and the range of fact keys."""
     sold = F.col("reason").isNull()
     per_load = classified.groupBy("load_id").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -151,21 +240,19 @@ def _this_load_report(classified: DataFrame, added: dict[str, DataFrame],
         F.coalesce(F.sum(F.when(sold, F.col("total_revenue"))),
                    F.lit(0)).cast("decimal(22,2)").alias("revenue"))
     for table, name in (("dim_customer", "new_customers"), ("dim_product", "new_products")):
-        counts = added[table].groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
+        counts = dims[table].groupBy("load_id").agg(F.count(F.lit(1)).alias(name))
         per_load = (per_load.join(counts, "load_id", "left")
                     .withColumn(name, F.coalesce(F.col(name), F.lit(0).cast("bigint"))))
     keys = facts.groupBy("load_id").agg(F.min("sales_sk").alias("first_sales_sk"),
                                         F.max("sales_sk").alias("last_sales_sk"))
-    return per_load.join(keys, "load_id", "left").orderBy("load_id")
+    return per_load.join(keys, "load_id", "left")
 
 
 def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = None) -> DataFrame:
     """Per load id, from the load log: lines received, facts loaded, their
     revenue (0 when none) and the customers and products first added by that
     load."""
-    log = _read(spark, root, "load_log")
-    if log is None:
-        log = spark.createDataFrame([], STORED["load_log"])
+    log = read_log(spark, root)
     if load_ids is not None:
         log = log.where(F.col("load_id").isin(load_ids))
     return (log.select("load_id", "lines", "facts_loaded", "revenue", "new_customers",

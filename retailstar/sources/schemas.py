@@ -112,7 +112,8 @@ STORED = {
         T.StructField("revenue", T.DecimalType(22, 2)),
         T.StructField("new_customers", T.LongType()), T.StructField("new_products", T.LongType()),
         T.StructField("first_sales_sk", T.LongType()),
-        T.StructField("last_sales_sk", T.LongType())]),
+        T.StructField("last_sales_sk", T.LongType()),
+        T.StructField("content", T.StringType()), T.StructField("attempt", T.IntegerType())]),
     "quarantine": T.StructType([
         T.StructField("order_id", T.LongType()), T.StructField("customer_id", T.LongType()),
         T.StructField("product_id", T.StringType()), T.StructField("quantity", T.IntegerType()),

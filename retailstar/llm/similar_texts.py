@@ -20,7 +20,7 @@ from retailstar.llm.components import connected_components
 from retailstar.llm.words import distinct, hash_words, mix, slices, window_hashes
 from retailstar.session import stage
 
-_PARTS = 16  # of the hash range, for the suffix bound
+_PARTS = 64  # of the hash range, for the suffix bound
 _PLACE = ("node", "n", "place", "before")  # where a text has an n-gram
 
 
@@ -84,7 +84,7 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
             _, first = np.unique(names, return_index=True)
             chosen = np.intersect1d(first, np.flatnonzero((n > 0) & (100 * missing <= (100 - percent) * n)))
             keep = np.repeat(np.isin(np.arange(len(n)), chosen), n)
-            part = (grams[keep] >> np.uint64(60)).astype(np.int64) + np.repeat(np.arange(len(chosen)), n[chosen]) * _PARTS
+            part = (grams[keep] >> np.uint64(58)).astype(np.int64) + np.repeat(np.arange(len(chosen)), n[chosen]) * _PARTS
             parts = np.bincount(part, minlength=len(chosen) * _PARTS)
             columns = [
                 pa.array(names[chosen]),
@@ -111,8 +111,10 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
         left = stage(placed.join(split, "gram", "left_semi"), "left")
-    one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), *_side(x)) for x in "ab")
-    apart = one.join(two.withColumnRenamed("gram", "met"), (F.col("gram") == F.col("met")) & (F.col("component_a") < F.col("component_b")) & _may_link(percent))
+    left = left.join(sets.select("node", "parts"), "node")
+    one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), F.col("parts").alias(f"parts_{x}"), *_side(x)) for x in "ab")
+    allowed = F.when((F.col("component_a") < F.col("component_b")) & _may_link(percent), _suffixes_allow(percent)).otherwise(False)
+    apart = one.join(two.withColumnRenamed("gram", "met"), (F.col("gram") == F.col("met")) & allowed)
     links = links.union(_verified(_pairs(apart), sets, percent))
 
     nodes = connected_components(links)
@@ -154,6 +156,13 @@ def _may_link(percent: int) -> Column:
     return (F.col("node_a") != F.col("node_b")) & first & near & ((100 + percent) * after >= percent * (F.col("n_a") + F.col("n_b")))
 
 
+def _suffixes_allow(percent: int) -> Column:
+    """Whether two sets could be similar enough by how many of their n-grams
+    lie in each part of the hash range."""
+    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
+    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+
+
 def _pairs(met: DataFrame) -> DataFrame:
     return met.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
@@ -164,7 +173,5 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     two = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"), F.col("grams").alias("grams_b"))
     both = pairs.join(one, "a").join(two, "b")
     enough = percent * (F.col("n_a") + F.col("n_b"))
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    suffix = (100 + percent) * most >= enough
     same = (100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= enough
-    return both.where(F.when(suffix, same).otherwise(False)).select("a", "b")
+    return both.where(F.when(_suffixes_allow(percent), same).otherwise(False)).select("a", "b")

@@ -20,7 +20,7 @@ from retailstar.llm.components import connected_components
 from retailstar.llm.words import distinct, hash_words, mix, slices, window_hashes
 from retailstar.session import stage
 
-_PARTS = 64  # of the hash range, for the suffix bound
+_PARTS = 64  # of the hash range, each with 64 cells, for the suffix bound
 _PLACE = ("node", "n", "place", "before")  # where a text has an n-gram
 
 
@@ -46,6 +46,18 @@ def _names(grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix((sums[bounds[1:]] - sums[bounds[:-1]]) ^ np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
+def _odd_cells(grams: np.ndarray, owner: np.ndarray, texts: int) -> np.ndarray:
+    """For each text, `_PARTS` bit masks of the hash range's cells that hold an
+    odd number of its n-grams, which come text by text in ascending order."""
+    masks = np.zeros(texts * _PARTS, np.uint64)
+    part = owner * _PARTS + (grams >> np.uint64(58)).astype(np.int64)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    if len(first):
+        cells = np.uint64(1) << ((grams >> np.uint64(52)) & np.uint64(63))
+        masks[part[first]] = np.bitwise_xor.reduceat(cells, first)
+    return masks.view(np.int64)
+
+
 def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of `size`-word shingles have a Jaccard similarity
     of at least `percent` / 100: one row for each input row with the id,
@@ -84,25 +96,25 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
             _, first = np.unique(names, return_index=True)
             chosen = np.intersect1d(first, np.flatnonzero((n > 0) & (100 * missing <= (100 - percent) * n)))
             keep = np.repeat(np.isin(np.arange(len(n)), chosen), n)
-            part = (grams[keep] >> np.uint64(58)).astype(np.int64) + np.repeat(np.arange(len(chosen)), n[chosen]) * _PARTS
-            parts = np.bincount(part, minlength=len(chosen) * _PARTS)
+            odd = _odd_cells(grams[keep], np.repeat(np.arange(len(chosen)), n[chosen]), len(chosen))
             columns = [
                 pa.array(names[chosen]),
                 pa.array(n[chosen]),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1, dtype=np.int32) * _PARTS), pa.array(parts)),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(chosen) + 1, dtype=np.int32) * _PARTS), pa.array(odd)),
                 pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n[chosen])]).astype(np.int32)), pa.array(grams[keep].view(np.int64))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "parts", "grams"])
+            yield pa.RecordBatch.from_arrays(columns, ["node", "n", "odd", "grams"])
 
-    chosen = rows.select("text").mapInArrow(select, "node long, n long, parts array<long>, grams array<long>")
+    chosen = rows.select("text").mapInArrow(select, "node long, n long, odd array<long>, grams array<long>")
     sets = stage(chosen.dropDuplicates(["node"]), "sets")
     prefixes = stage(_prefixes(sets, percent), "prefixes")
 
-    # Texts first meet one hub for each n-gram: the same for many n-grams, then
-    # a different one for each. Where that connects all texts with an n-gram,
+    # Texts first meet one hub for each n-gram: the text that shares most with
+    # all others, such as the original of edited copies, then a different one
+    # for each. Where that connects all texts with an n-gram,
     # no pair is left to test; all others that are still apart meet.
     links, left = None, prefixes.withColumn("component", F.col("node"))
-    for hub in (F.col("node"), F.xxhash64("gram", "node")):
+    for hub in (-F.col("shared"), F.xxhash64("gram", "node")):
         hubs = left.groupBy("gram").agg(F.min_by(F.struct(*_PLACE, "component"), F.struct(hub, "node")).alias("hub"))
         hubs = hubs.select("gram", *(F.col(f"hub.{c}").alias(f"{c}_b") for c in (*_PLACE, "component")))
         star = left.select("gram", F.col("component").alias("component_a"), *_side("a")).join(hubs, "gram")
@@ -111,8 +123,8 @@ def link_similar_texts(docs: DataFrame, size: int = 5, percent: int = 80, id_col
         placed = prefixes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
         split = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("gram")
         left = stage(placed.join(split, "gram", "left_semi"), "left")
-    left = left.join(sets.select("node", "parts"), "node")
-    one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), F.col("parts").alias(f"parts_{x}"), *_side(x)) for x in "ab")
+    left = left.join(sets.select("node", "odd"), "node")
+    one, two = (left.select("gram", F.col("component").alias(f"component_{x}"), F.col("odd").alias(f"odd_{x}"), *_side(x)) for x in "ab")
     allowed = F.when((F.col("component_a") < F.col("component_b")) & _may_link(percent), _suffixes_allow(percent)).otherwise(False)
     apart = one.join(two.withColumnRenamed("gram", "met"), (F.col("gram") == F.col("met")) & allowed)
     links = links.union(_verified(_pairs(apart), sets, percent))
@@ -134,16 +146,18 @@ def _side(side: str) -> list[Column]:
 def _prefixes(sets: DataFrame, percent: int) -> DataFrame:
     """The n-grams that a text must share with any partner, by their place in
     its order from rare to frequent: `gram`, `node`, `n`, `place`, and the
-    n-gram `before` it. Those that no other text has come first and are left out."""
+    n-gram `before` it. Those that no other text has come first and are left out.
+    `shared` is in how many texts the text's n-grams are on average."""
     grams = sets.select("node", "n", F.explode("grams").alias("gram"))
     frequent = grams.groupBy("gram").agg(F.count("*").alias("texts")).where("texts > 1")
-    ranked = grams.join(frequent, "gram").groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("ranked"))
+    ranked = grams.join(frequent, "gram").groupBy("node", "n").agg(
+        F.sort_array(F.collect_list(F.struct("texts", "gram"))).alias("ranked"), (F.sum("texts") / F.col("n")).alias("shared"))
     alone = (F.col("n") - F.size("ranked")).cast("int")
     length = (F.col("n") - F.ceil(F.col("n") * percent / 100) + 1).cast("int")
     first = F.slice("ranked", F.lit(1), F.greatest(F.lit(0), length - alone))
-    listed = ranked.select("node", "n", alone.alias("alone"), first.alias("first")).select("*", F.posexplode("first").alias("k", "met"))
+    listed = ranked.select("node", "n", "shared", alone.alias("alone"), first.alias("first")).select("*", F.posexplode("first").alias("k", "met"))
     before = F.when(F.col("k") > 0, F.get("first", F.col("k") - 1)["gram"])
-    return listed.select("met.gram", "node", "n", (F.col("k") + F.col("alone")).alias("place"), before.alias("before"))
+    return listed.select("met.gram", "node", "n", (F.col("k") + F.col("alone")).alias("place"), before.alias("before"), "shared")
 
 
 def _may_link(percent: int) -> Column:
@@ -157,10 +171,11 @@ def _may_link(percent: int) -> Column:
 
 
 def _suffixes_allow(percent: int) -> Column:
-    """Whether two sets could be similar enough by how many of their n-grams
-    lie in each part of the hash range."""
-    most = F.aggregate(F.zip_with("parts_a", "parts_b", lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    return (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))
+    """Whether two sets could be similar enough: each cell of the hash range
+    with an odd number of one's n-grams and an even number of the other's
+    holds an n-gram that only one of them has."""
+    differ = F.aggregate(F.zip_with("odd_a", "odd_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
+    return (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
 
 
 def _pairs(met: DataFrame) -> DataFrame:
@@ -169,8 +184,8 @@ def _pairs(met: DataFrame) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are similar enough."""
-    one = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("parts").alias("parts_a"), F.col("grams").alias("grams_a"))
-    two = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("parts").alias("parts_b"), F.col("grams").alias("grams_b"))
+    one = sets.select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("odd").alias("odd_a"), F.col("grams").alias("grams_a"))
+    two = sets.select(F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("odd").alias("odd_b"), F.col("grams").alias("grams_b"))
     both = pairs.join(one, "a").join(two, "b")
     enough = percent * (F.col("n_a") + F.col("n_b"))
     same = (100 + percent) * F.size(F.array_intersect("grams_a", "grams_b")) >= enough

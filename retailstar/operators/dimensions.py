@@ -60,7 +60,9 @@ def member_rows(sales: DataFrame, dim: Dimension) -> DataFrame:
     attributes, not yet numbered.
 
     Aggregation is partial on the map side, so a hot customer or product
-    contributes one row per task before the shuffle.
+    contributes one row per task before the shuffle.  Attributes are grouping
+    keys: hash aggregation takes text there, while an aggregate over text
+    would sort all sales.
     """
     first_seen = F.min("ingested_at").alias("first_seen")
     if dim is DIM_DATE:
@@ -68,11 +70,12 @@ def member_rows(sales: DataFrame, dim: Dimension) -> DataFrame:
         return days.withColumns(calendar_columns("date"))
     if dim in (DIM_STORE, DIM_SUPPLIER):
         name = dim.attributes[0]
-        return sales.groupBy(dim.natural_key).agg(first_seen, _first_name(name))
+        names = sales.groupBy(dim.natural_key, name).agg(F.min("ingested_at").alias("ingested_at"))
+        return names.groupBy(dim.natural_key).agg(first_seen, _first_name(name))
     # Customer and product attributes come from the current master row, so
     # they are equal on all of a member's sales.
-    return sales.groupBy(dim.natural_key).agg(
-        first_seen, *[F.any_value(a).alias(a) for a in dim.attributes])
+    members = sales.groupBy(dim.natural_key, *dim.attributes).agg(first_seen)
+    return members.select(dim.natural_key, "first_seen", *dim.attributes)
 
 
 def number_members(members: DataFrame, dim: Dimension, start: int = 0) -> DataFrame:

@@ -3,8 +3,8 @@ inputs (``customer_master.parquet``, ``product_master.parquet``,
 ``transaction_lines.parquet``) and returns its result as a DataFrame.
 
 Report jobs derive the star schema from the raw inputs in memory.  Jobs that
-are about storage (loads, checks, layout, report batch) write a warehouse to
-a new folder below the cluster's checkpoint folder and read their result back
+are about storage (dimensions, facts, quarantine, loads, checks, layout, report
+batch) write their tables to a new folder below the cluster's checkpoint folder and read their result back
 from it.
 """
 
@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from ..operators import conform, enrich, masters, quality
 from ..operators.dimensions import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
-from ..operators.facts import fact_rows, number_facts
-from ..session import scratch_path, stage
+from ..operators.facts import FACT_COLUMNS
+from ..session import scratch_path
 from ..sources.tables import read_sources
 from ..sources.warehouse import Warehouse
 from . import loads, reports
-from .star import derive_dimensions, derive_warehouse, sales_from_sources
+from .star import derive_warehouse, sales_from_sources
 
 
 def _sources(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
@@ -43,7 +43,10 @@ def _loaded(spark: SparkSession, folder: str) -> Warehouse:
 # --- inputs and enrichment ---------------------------------------------------
 
 def conform_transactions(spark: SparkSession, folder: str) -> DataFrame:
-    return conform.conform_transactions(_sources(spark, folder)["transaction_lines"])
+    """Every line with its status; the invalid ones go to a quarantine table."""
+    lines = _sources(spark, folder)["transaction_lines"]
+    loads.quarantine(spark, scratch_path(spark, "warehouse"), conform.split_conformed(lines)[1])
+    return conform.conform_transactions(lines)
 
 
 def latest_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,8 +63,10 @@ def enrich_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that are no sales, from the quarantine table they are written to."""
     s = _sources(spark, folder)
-    return enrich.unmatched(s["transaction_lines"], s["customer_master"], s["product_master"])
+    rejects = enrich.unmatched(s["transaction_lines"], s["customer_master"], s["product_master"])
+    return loads.quarantine(spark, scratch_path(spark, "warehouse"), rejects)
 
 
 def join_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,8 +88,7 @@ def preview_enriched(spark: SparkSession, folder: str) -> DataFrame:
 # --- star schema -------------------------------------------------------------
 
 def _dimension(spark: SparkSession, folder: str, dim) -> DataFrame:
-    sales = _sales(spark, folder)
-    return derive_dimensions(sales)[dim.table].select(*dim.columns)
+    return loads.load_dimension(spark, scratch_path(spark, "warehouse"), _sales(spark, folder), dim)
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +112,7 @@ def dim_supplier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, folder: str) -> DataFrame:
-    sales = stage(_sales(spark, folder), "sales")
-    return number_facts(fact_rows(sales, derive_dimensions(sales)))
+    return _loaded(spark, folder).fact_sales.select(*FACT_COLUMNS)
 
 
 # --- reports -----------------------------------------------------------------

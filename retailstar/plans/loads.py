@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.measures import line_revenue
-from ..operators.dimensions import DIMENSIONS, insert_if_absent
+from ..operators.dimensions import DIMENSIONS, Dimension, insert_if_absent
 from ..operators.enrich import ENRICHED_COLUMNS, classify_lines, current_masters
 from ..operators.facts import fact_rows, number_facts
 from ..operators.keys import stored_max
@@ -124,6 +124,24 @@ def _write_rejects(rejects: DataFrame, root: str) -> None:
      .partitionBy("load_id").parquet(table_path(root, "quarantine")))
 
 
+def quarantine(spark: SparkSession, root: str, rejects: DataFrame, load_id: str = FULL_LOAD) -> DataFrame:
+    """Store one load's rejected lines where ``reload_rejects`` finds them,
+    replacing that load's earlier ones, and return them as stored."""
+    _write_rejects(rejects.withColumn("load_id", F.lit(load_id)), root)
+    stored = read_stored(spark, root, "quarantine").where(F.col("load_id") == load_id)
+    return stored.select(*rejects.columns)
+
+
+def load_dimension(spark: SparkSession, root: str, sales: DataFrame, dim: Dimension,
+                   load_id: str = FULL_LOAD) -> DataFrame:
+    """Append the members of ``sales`` that the stored dimension lacks and
+    return the stored table.  Stored rows and their keys stay as they are."""
+    members = _read(spark, root, dim.table)
+    added = insert_if_absent(members, sales, dim, stored_max(members, dim.key))
+    added.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(table_path(root, dim.table))
+    return read_stored(spark, root, dim.table).select(*dim.columns)
+
+
 def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: DataFrame,
                products: DataFrame, load_id: str | Column | None = None,
                masters_are_current: bool = False) -> DataFrame:

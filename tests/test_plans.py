@@ -57,3 +57,16 @@ def test_fact_numbering_never_gathers_facts(spark):
     below = plan.splitlines()[gathered[0] + 1:]
     scan = next(line for line in below if "FileScan parquet" in line)
     assert "ReadSchema: struct<_row_tag:bigint>" in scan
+
+
+def test_members_are_found_without_sorting_sales(spark):
+    from retailstar.operators.dimensions import DIMENSIONS, member_rows
+    from retailstar.plans.star import sales_from_sources
+
+    sales = sales_from_sources(frames(spark))
+    for dim in DIMENSIONS:
+        lines = _plan(member_rows(sales, dim)).splitlines()
+        # The lowest aggregate over the joined sales; those of the masters are below the joins.
+        above = lines[:next(i for i, line in enumerate(lines) if "Join" in line)]
+        lowest = [line for line in above if "Aggregate" in line][-1]
+        assert "HashAggregate" in lowest and "ObjectHash" not in lowest, dim.table

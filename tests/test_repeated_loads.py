@@ -1,9 +1,9 @@
 """Stored facts survive further deliveries, corrected masters and reloads."""
 
-
-
-from retailstar.operators import quality
+from retailstar.operators import enrich, quality
+from retailstar.operators.dimensions import DIM_PRODUCT
 from retailstar.plans import loads
+from retailstar.plans.star import sales_from_sources
 from retailstar.sources.warehouse import open_warehouse
 
 from .fixture import CUSTOMERS, frames, line
@@ -65,3 +65,21 @@ def test_rerun_after_a_crash_reports_new_members(spark, scratch):
     missing.write.mode("overwrite").parquet(f"{scratch}/load_log")
     assert load(spark, scratch, src, load_id="one").first().new_customers == 3
     assert len(facts(spark, scratch)) == 8
+
+
+def test_a_stored_dimension_keeps_its_rows(spark, scratch):
+    for day, lines in enumerate(([line(1, 2, "P2", 1, "2019-05-01")], [line(2, 1, "P1", 1, "2019-05-01"), line(3, 2, "P2", 1, "2019-05-01")])):
+        src = frames(spark, lines=lines)
+        sales = sales_from_sources(src)
+        stored = loads.load_dimension(spark, scratch, sales, DIM_PRODUCT, load_id=str(day))
+    assert sorted((r.product_sk, r.product_id) for r in stored.collect()) == [(1, "P2"), (2, "P1")]
+
+
+def test_quarantined_lines_alone_can_be_loaded(spark, scratch):
+    src = frames(spark, lines=[line(1, 9, "P1", 1, "2019-05-01"), line(2, 1, "P1", 1, "n/a")])
+    rejects = enrich.unmatched(src["transaction_lines"], src["customer_master"], src["product_master"])
+    assert loads.quarantine(spark, scratch, rejects).count() == 2
+    newer = frames(spark, customers=[*CUSTOMERS, NEWCOMER])
+    tried = loads.reload_rejects(spark, scratch, newer["customer_master"], newer["product_master"])
+    assert {r.order_id: r.reason for r in tried.collect()} == {1: None, 2: "malformed_date"}
+    assert facts(spark, scratch) == [1]

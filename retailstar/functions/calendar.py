@@ -5,12 +5,14 @@ All are built-in Column expressions, so they stay inside whole-stage codegen.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A sale date must be written exactly as yyyy-MM-dd: four-digit year, two-digit
 # month and day, hyphens, nothing else.
-ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,15 +23,21 @@ def parse_date(text: Column | str, fmt: str = "yyyy-MM-dd") -> Column:
     """Text to date, or null unless the text is exactly a real calendar date.
 
     ``2017-02-30``, ``2016-6-7``, ``n/a``, empty text and a trailing space all
-    give null.  With a format other than ISO the shape test is skipped and the
-    format alone decides.
+    give null.  Any other format made of ``yyyy``, ``MM``, ``dd`` and signs is
+    taken as strictly; formats with names or single letters are left to Spark.
     """
     value = _col(text)
     if fmt == "yyyy-MM-dd":
         # Once the shape is checked, a plain cast parses the text and turns
         # impossible dates into null; it is far cheaper than a pattern parse.
         return F.when(value.rlike(ISO_DATE_TEXT), value.try_cast("date"))
-    return F.try_to_date(value, fmt)
+    fields = [(fmt.find(name), len(name)) for name in ("yyyy", "MM", "dd")]
+    signs = re.sub("yyyy|MM|dd", "", fmt)
+    if min(fields)[0] < 0 or len(signs) != len(fmt) - 8 or re.search("[A-Za-z']", signs):
+        return F.try_to_date(value, fmt)
+    shape = re.sub("yyyy|MM|dd", lambda m: f"[0-9]{{{len(m[0])}}}", re.escape(fmt))
+    iso = F.concat_ws("-", *(F.substring(value, at + 1, width) for at, width in fields))
+    return F.when(value.rlike(rf"^{shape}\z"), iso.try_cast("date"))
 
 
 def day_of_week(date: Column | str) -> Column:

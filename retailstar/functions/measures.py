@@ -12,8 +12,9 @@ def _col(c: Column | str) -> Column:
 
 
 def line_revenue(quantity: Column | str, price: Column | str) -> Column:
-    """Quantity times unit price, exact to the cent; zero and negative pass through."""
-    return (_col(quantity) * _col(price)).cast("decimal(12,2)")
+    """Quantity times unit price, exact to the cent; zero and negative pass
+    through, and a product too large for the fact's column gives null."""
+    return (_col(quantity) * _col(price)).try_cast("decimal(12,2)")
 
 
 def line_mean(revenue: Column | str) -> Column:

@@ -20,10 +20,10 @@ def line_status(sale_date, quantity):
             .otherwise(F.lit("ok")))
 
 
-def conform_lines(lines: DataFrame) -> DataFrame:
+def conform_lines(lines: DataFrame, date_format: str = "yyyy-MM-dd") -> DataFrame:
     """All input lines with ``sale_date`` parsed strictly, the original text kept
     as ``sale_date_text``, and a ``status``.  Ids pass through unchanged."""
-    parsed = parse_date(F.col("sale_date"))
+    parsed = parse_date(F.col("sale_date"), date_format)
     return (lines
             .withColumn("sale_date_text", F.col("sale_date"))
             .withColumn("sale_date", parsed)

@@ -47,6 +47,7 @@ def join_sales(valid_lines: DataFrame, customers: DataFrame, products: DataFrame
             .join(cust, "customer_id", "inner")
             .join(prod, "product_id", "inner")
             .withColumn("total_revenue", line_revenue("quantity", "price"))
+            .where(F.col("total_revenue").isNotNull() | F.col("price").isNull())
             .select(*ENRICHED_COLUMNS, "ingested_at"))
 
 
@@ -68,10 +69,12 @@ def enrich(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataF
     return sales(lines, customers, products).select(*ENRICHED_COLUMNS)
 
 
-def classify_lines(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, customers: DataFrame, products: DataFrame,
+                   date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Every line with its parsed date and a rejection ``reason`` (null for a
     sale).  The first reason that applies wins: malformed_date,
-    missing_quantity, unknown_both, unknown_customer, unknown_product.
+    missing_quantity, unknown_both, unknown_customer, unknown_product,
+    oversized_revenue (only told where ``products`` has prices).
 
     ``customers`` and ``products`` hold one row per key (key-only frames are
     enough for accounting; frames with attributes also attach them).  Both
@@ -80,7 +83,7 @@ def classify_lines(lines: DataFrame, customers: DataFrame, products: DataFrame)
     """
     cust = customers.withColumn("_known_customer", F.lit(True))
     prod = products.withColumn("_known_product", F.lit(True))
-    conformed = conform_lines(lines)
+    conformed = conform_lines(lines, date_format)
     known_c = F.coalesce(F.col("_known_customer"), F.lit(False))
     known_p = F.coalesce(F.col("_known_product"), F.lit(False))
     reason = (F.when(F.col("sale_date").isNull(), F.lit("malformed_date"))
@@ -88,6 +91,9 @@ def classify_lines(lines: DataFrame, customers: DataFrame, products: DataFrame)
               .when(~known_c & ~known_p, F.lit("unknown_both"))
               .when(~known_c, F.lit("unknown_customer"))
               .when(~known_p, F.lit("unknown_product")))
+    if "price" in products.columns:
+        too_large = F.col("price").isNotNull() & line_revenue("quantity", "price").isNull()
+        reason = reason.when(too_large, F.lit("oversized_revenue"))
     return (conformed.join(cust, "customer_id", "left")
             .join(prod, "product_id", "left")
             .withColumn("reason", reason)
@@ -101,7 +107,7 @@ def unmatched(lines: DataFrame, customers: DataFrame, products: DataFrame,
     if not masters_are_current:
         customers, products = current_masters(customers, products)
     return (classify_lines(lines, customers.select("customer_id"),
-                           products.select("product_id"))
+                           products.select("product_id", "price"))
             .where(F.col("reason").isNotNull())
             .select("order_id", "customer_id", "product_id", "quantity",
                     F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason"))
@@ -139,7 +145,7 @@ def join_metrics(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     """
     spark = lines.sparkSession
     cust, prod = current_masters(customers, products)
-    classified = classify_lines(lines, cust.select("customer_id"), prod.select("product_id"))
+    classified = classify_lines(lines, cust.select("customer_id"), prod.select("product_id", "price"))
     counts = with_match_percentages(match_counts(classified))
     started = time.perf_counter()
     row = counts.first()

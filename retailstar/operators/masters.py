@@ -31,14 +31,16 @@ def earliest_by_key(master: DataFrame, key: str, order: str = "source_row") -> D
 
 
 def latest_customers(customers: DataFrame) -> DataFrame:
-    """Current customer master: one row per customer_id, last version wins."""
-    return latest_by_key(customers, "customer_id").select(
+    """Current customer master: one row per customer_id, last version wins;
+    absent attribute columns take their defaults."""
+    return with_default_columns(latest_by_key(customers, "customer_id")).select(
         "customer_id", *schemas.CUSTOMER_ATTRIBUTES, "source_row")
 
 
 def latest_products(products: DataFrame) -> DataFrame:
-    """Current product master: one row per exact product_id, last version wins."""
-    return latest_by_key(products, "product_id").select(
+    """Current product master: one row per exact product_id, last version wins;
+    absent attribute columns take their defaults."""
+    return with_default_columns(latest_by_key(products, "product_id")).select(
         "product_id", *schemas.PRODUCT_ATTRIBUTES, "source_row")
 
 

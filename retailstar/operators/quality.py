@@ -124,6 +124,18 @@ def price_audit(wh: Warehouse) -> DataFrame:
                     F.coalesce("facts", F.lit(0).cast("bigint")).alias("facts")))
 
 
+def stored_sales(wh: Warehouse) -> DataFrame:
+    """Fact rows with the customer, product, supplier and date they point at,
+    to look a load over."""
+    return (wh.fact_sales
+            .join(wh.dim_customer.select("customer_sk", "customer_id", "gender"), "customer_sk")
+            .join(wh.dim_product.select("product_sk", "product_id", "product_category"), "product_sk")
+            .join(wh.dim_date.select("date_sk", F.col("date").alias("sale_date")), "date_sk")
+            .join(wh.dim_supplier.select("supplier_sk", "supplier_name"), "supplier_sk")
+            .select("order_id", "customer_sk", "customer_id", "gender", "product_sk", "product_id",
+                    "product_category", "supplier_name", "sale_date", "quantity", "total_revenue"))
+
+
 def facts_at_natural_keys(wh: Warehouse) -> DataFrame:
     """Fact rows with their surrogate keys swapped back for natural keys, for
     comparing warehouses whose keys were issued in different batches."""

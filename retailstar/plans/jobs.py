@@ -10,6 +10,8 @@ from it.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from ..operators.facts import FACT_COLUMNS
 from ..session import scratch_path
 from ..sources.tables import read_sources
 from ..sources.warehouse import Warehouse
-from . import loads, reports
+from . import insights, loads, reports
 from .star import derive_warehouse, sales_from_sources
 
 
@@ -225,6 +227,25 @@ def approx_product_affinity(spark: SparkSession, folder: str) -> DataFrame:
     return reports.approx_product_affinity(_derived(spark, folder))
 
 
+# --- analyses of sales -------------------------------------------------------
+
+def customer_rfm(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_rfm(_sales(spark, folder))
+
+
+def demand_forecast(spark: SparkSession, folder: str, cutoff: date = date(2019, 1, 1)) -> DataFrame:
+    return insights.demand_forecast(_sales(spark, folder), cutoff)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.product_recommendations(_sales(spark, folder))
+
+
+def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    s = _sources(spark, folder)
+    return insights.redelivered_lines(s["transaction_lines"], s["customer_master"], s["product_master"])
+
+
 # --- stored warehouse --------------------------------------------------------
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:

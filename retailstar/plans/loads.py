@@ -59,13 +59,13 @@ def _load_id_column(load_id: str | None, ts: str) -> Column:
     return F.lit(load_id) if load_id is not None else arrival_day(ts)
 
 
-def classify_with_attributes(lines: DataFrame, customers: DataFrame,
-                             products: DataFrame) -> DataFrame:
+def classify_with_attributes(lines: DataFrame, customers: DataFrame, products: DataFrame,
+                             date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Every line with its reject reason and, for sales, the master
     attributes and revenue: one pass of left joins serves both outputs."""
     cust = customers.select("customer_id", *schemas.CUSTOMER_ATTRIBUTES)
     prod = products.select("product_id", *schemas.PRODUCT_ATTRIBUTES)
-    return (classify_lines(lines, cust, prod)
+    return (classify_lines(lines, cust, prod, date_format)
             .withColumn("total_revenue", line_revenue("quantity", "price")))
 
 
@@ -144,8 +144,10 @@ def load_dimension(spark: SparkSession, root: str, sales: DataFrame, dim: Dimens
 
 def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: DataFrame,
                products: DataFrame, load_id: str | Column | None = None,
-               masters_are_current: bool = False) -> DataFrame:
-    """Load transaction lines into the warehouse at ``root``.
+               masters_are_current: bool = False,
+               date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Load transaction lines into the warehouse at ``root``; ``date_format``
+    is how their sale dates are written.
 
     ``load_id`` names the load, or gives each line's load as a column; when it
     is None each line's load id is its day of arrival, so one call can
@@ -156,7 +158,7 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
     if not masters_are_current:
         customers, products = current_masters(customers, products)
     given = load_id if isinstance(load_id, Column) else _load_id_column(load_id, "ingested_at")
-    classified = stage(classify_with_attributes(lines, customers, products)
+    classified = stage(classify_with_attributes(lines, customers, products, date_format)
                        .withColumn("load_id", given), "classified")
     line = F.xxhash64("order_id", "customer_id", "product_id", "quantity", "sale_date_text", "ingested_at")
     sold = F.col("reason").isNull()
@@ -218,8 +220,8 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
                          "new_products").orderBy("load_id")
 
 
-def reload_rejects(spark: SparkSession, root: str, customers: DataFrame,
-                   products: DataFrame) -> DataFrame:
+def reload_rejects(spark: SparkSession, root: str, customers: DataFrame, products: DataFrame,
+                   date_format: str = "yyyy-MM-dd") -> DataFrame:
     """Try all quarantined lines again with newer masters.
 
     Lines that are sales now are added to the facts, as loads of their own
@@ -230,14 +232,16 @@ def reload_rejects(spark: SparkSession, root: str, customers: DataFrame,
     ``reason`` (null if loaded) and revenue.
     """
     customers, products = current_masters(customers, products)
-    tried = stage(classify_with_attributes(_read(spark, root, "quarantine"), customers, products), "retried")
+    tried = stage(classify_with_attributes(_read(spark, root, "quarantine"), customers, products, date_format),
+                  "retried")
     columns = ["order_id", "customer_id", "product_id", "quantity", "ingested_at", "load_id"]
     given = F.col("sale_date_text").alias("sale_date")
     loaded = tried.where(F.col("reason").isNull())
     touched = [r.load_id for r in loaded.select("load_id").distinct().collect()]
     if touched:
         load_lines(spark, root, loaded.select(*columns, given), customers, products,
-                   load_id=F.concat("load_id", F.lit(RELOADED)), masters_are_current=True)
+                   load_id=F.concat("load_id", F.lit(RELOADED)), masters_are_current=True,
+                   date_format=date_format)
     left = tried.where(F.col("reason").isNotNull()).select(*columns, given, "reason")
     kept = {r.load_id for r in left.select("load_id").distinct().collect()}
     if kept:
@@ -279,12 +283,12 @@ def load_report(spark: SparkSession, root: str, load_ids: list[str] | None = Non
 
 
 def warehouse_load(spark: SparkSession, root: str, sources: dict[str, DataFrame],
-                   load_id: str = FULL_LOAD) -> Warehouse:
+                   load_id: str = FULL_LOAD, date_format: str = "yyyy-MM-dd") -> Warehouse:
     """Full batch load of the three raw inputs into a warehouse folder,
     returning the stored warehouse with its store-by-quarter view registered
     as ``store_quarterly_sales``."""
     load_lines(spark, root, sources["transaction_lines"], sources["customer_master"],
-               sources["product_master"], load_id=load_id)
+               sources["product_master"], load_id=load_id, date_format=date_format)
     wh = open_warehouse(spark, root)
     register_store_quarterly_view(wh)
     return wh

@@ -39,6 +39,9 @@ CSV_COLUMN_NAMES = {
     },
 }
 
+# Arrival time of the first line of a file that states none.
+UNDATED = "1970-01-01 00:00:00"
+
 SCHEMAS = {
     "customer_master": schemas.CUSTOMER_MASTER,
     "product_master": schemas.PRODUCT_MASTER,
@@ -51,14 +54,21 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
     return spark.read.schema(schema).parquet(path)
 
 
+def _read_master(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a master file; columns that it lacks stay absent, so that they can
+    take their defaults, which null cells do not."""
+    present = set(spark.read.parquet(path).columns)
+    return read_table(spark, path, T.StructType([f for f in schema.fields if f.name in present]))
+
+
 def read_customers(spark: SparkSession, path: str) -> DataFrame:
     """Customer master rows, one per version, with their file position."""
-    return read_table(spark, path, schemas.CUSTOMER_MASTER)
+    return _read_master(spark, path, schemas.CUSTOMER_MASTER)
 
 
 def read_products(spark: SparkSession, path: str) -> DataFrame:
     """Product master rows, one per version, with their file position."""
-    return read_table(spark, path, schemas.PRODUCT_MASTER)
+    return _read_master(spark, path, schemas.PRODUCT_MASTER)
 
 
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
@@ -94,7 +104,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str,
 def cast_csv_columns(raw: DataFrame, table: str,
                      column_names: dict[str, str] | None = None) -> DataFrame:
     """Rename text columns read from a CSV export to warehouse names and cast
-    them to the table's types by name; unknown columns are dropped."""
+    them to the table's types by name; unknown columns are dropped.
+
+    Sales lines without arrival times take ``UNDATED`` plus their row index in
+    microseconds, which keeps the order of the file.
+    """
     names = column_names or CSV_COLUMN_NAMES[table]
     wanted = {f.name: f.dataType for f in SCHEMAS[table].fields}
     columns = []
@@ -102,6 +116,11 @@ def cast_csv_columns(raw: DataFrame, table: str,
         target = names.get(csv_name, csv_name)
         if target in wanted:
             columns.append(F.col(f"`{csv_name}`").try_cast(wanted[target]).alias(target))
+    if table == "transaction_lines" and "ingested_at" not in map(names.get, raw.columns, raw.columns):
+        index = next((c for c in raw.columns if names.get(c, c) == "source_row"), None)
+        row = F.col(f"`{index}`").try_cast("bigint") if index is not None else F.lit(0)
+        arrival = F.timestamp_add("MICROSECOND", F.coalesce(row, F.lit(0)), F.lit(UNDATED).cast("timestamp_ntz"))
+        columns.append(arrival.alias("ingested_at"))
     return raw.select(*columns)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions.measures import percent
 from ..operators.enrich import classify_lines, current_masters
 from ..plans.loads import classify_with_attributes, load_lines
-from ..session import stage
+from ..session import scratch_path
 from ..sources import schemas
 from ..sources.tables import cast_csv_columns, csv_header
 
@@ -53,32 +54,51 @@ def read_transaction_stream(spark: SparkSession, folder: str,
             .option("latestFirst", False).format(file_format).load(folder))
 
 
-def master_snapshot(customers: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Current master rows, computed once and checkpointed, so micro-batches
-    join a fixed snapshot instead of re-reducing the masters each time."""
-    cust, prod = current_masters(customers, products)
-    return stage(cust, "customers"), stage(prod, "products")
+def master_snapshot(customers: DataFrame, products: DataFrame,
+                    checkpoint: str) -> tuple[DataFrame, DataFrame]:
+    """Current master rows, fixed when a stream first starts.
 
-
-def classify_stream(stream: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    They are written once below the shared checkpoint folder. The stream's own
+    ``checkpoint`` keeps their paths in a single file, so a restarted stream
+    joins the same rows whatever has become of the masters.
+    """
+    spark = customers.sparkSession
+    note = f"{checkpoint.rstrip('/')}/masters"
+    schema = "customers string, products string"
+    try:
+        kept = spark.read.schema(schema).parquet(note).first()
+    except AnalysisException:  # the stream's first start
+        kept = None
+    if kept is None:
+        kept = [scratch_path(spark, name) for name in ("customers", "products")]
+        for master, path in zip(current_masters(customers, products), kept):
+            master.write.parquet(path)
+        spark.createDataFrame([tuple(kept)], schema).coalesce(1).write.mode("append").parquet(note)
+    return spark.read.parquet(kept[0]), spark.read.parquet(kept[1])
+
+
+def classify_stream(stream: DataFrame, customers: DataFrame, products: DataFrame,
+                    checkpoint: str) -> DataFrame:
     """Each streamed line with its reject reason (null for a sale), the current
     master attributes and revenue.  ``customers`` and ``products`` are the
     raw masters."""
-    cust, prod = master_snapshot(customers, products)
+    cust, prod = master_snapshot(customers, products, checkpoint)
     return classify_with_attributes(stream, cust, prod)
 
 
-def enriched_stream(stream: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_stream(stream: DataFrame, customers: DataFrame, products: DataFrame,
+                    checkpoint: str) -> DataFrame:
     """The sales of a stream: valid, matched lines with revenue."""
-    return (classify_stream(stream, customers, products)
+    return (classify_stream(stream, customers, products, checkpoint)
             .where(F.col("reason").isNull()).select(*STREAM_SALE_COLUMNS))
 
 
-def rejected_stream(stream: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def rejected_stream(stream: DataFrame, customers: DataFrame, products: DataFrame,
+                    checkpoint: str) -> DataFrame:
     """The lines of a stream that are not sales, with their reason and the
     date as given."""
-    cust, prod = master_snapshot(customers, products)
-    classified = classify_lines(stream, cust.select("customer_id"), prod.select("product_id"))
+    cust, prod = master_snapshot(customers, products, checkpoint)
+    classified = classify_lines(stream, cust.select("customer_id"), prod.select("product_id", "price"))
     return (classified.where(F.col("reason").isNotNull())
             .select("order_id", "customer_id", "product_id", "quantity",
                     F.col("sale_date_text").alias("sale_date"), "ingested_at", "reason"))
@@ -98,14 +118,14 @@ def start_enrich(stream: DataFrame, customers: DataFrame, products: DataFrame,
                  output: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Write the stream's sales to a Parquet folder; the file sink's commit log
     makes the output exactly-once across restarts."""
-    return _start(enriched_stream(stream, customers, products), output, checkpoint,
+    return _start(enriched_stream(stream, customers, products, checkpoint), output, checkpoint,
                   None, available_now)
 
 
 def start_rejects(stream: DataFrame, customers: DataFrame, products: DataFrame,
                   quarantine: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the stream's rejects to a quarantine folder, exactly once."""
-    return _start(rejected_stream(stream, customers, products), quarantine, checkpoint,
+    return _start(rejected_stream(stream, customers, products, checkpoint), quarantine, checkpoint,
                   None, available_now)
 
 
@@ -118,8 +138,8 @@ def start_metrics(stream: DataFrame, customers: DataFrame, products: DataFrame,
     ``metrics`` folder, overwriting it if the batch is replayed after a
     restart, so totals count every line once.
     """
-    cust, prod = master_snapshot(customers, products)
-    keys_c, keys_p = cust.select("customer_id"), prod.select("product_id")
+    cust, prod = master_snapshot(customers, products, checkpoint)
+    keys_c, keys_p = cust.select("customer_id"), prod.select("product_id", "price")
 
     def record(batch: DataFrame, batch_id: int) -> None:
         started = time.perf_counter()
@@ -157,6 +177,39 @@ def metrics_totals(spark: SparkSession, metrics: str) -> DataFrame:
                     .alias("rows_per_second")))
 
 
+def start_store_board(stream: DataFrame, customers: DataFrame, products: DataFrame,
+                      board: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep sales, units and revenue per store and hour of arrival up to date.
+
+    Every micro-batch publishes the new totals of the hours and stores it
+    changed, in a partition of its own that a replay after a restart
+    overwrites. Totals stay open for lines of any age; what Spark keeps for them grows by one
+    small row per store and hour. Read the board with ``store_board``.
+    """
+    sales = classify_stream(stream, customers, products, checkpoint).where(F.col("reason").isNull())
+    totals = sales.groupBy(F.to_date("ingested_at").alias("arrival_date"),
+                           F.hour("ingested_at").alias("arrival_hour"), "store_id").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("quantity").alias("units"),
+        F.sum("total_revenue").cast("decimal(22,2)").alias("revenue"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id").parquet(board))
+
+    writer = (totals.writeStream.outputMode("update").foreachBatch(publish)
+              .option("checkpointLocation", checkpoint))
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def store_board(spark: SparkSession, board: str) -> DataFrame:
+    """The latest totals of each store and hour of arrival."""
+    latest = F.max_by(F.struct("sales", "units", "revenue"), "batch_id").alias("latest")
+    keys = ["arrival_date", "arrival_hour", "store_id"]
+    return spark.read.parquet(board).groupBy(*keys).agg(latest).select(*keys, "latest.*")
+
+
 def start_load(stream: DataFrame, customers: DataFrame, products: DataFrame,
                warehouse: str, checkpoint: str, stream_name: str = "sales",
                available_now: bool = True) -> StreamingQuery:
@@ -168,7 +221,7 @@ def start_load(stream: DataFrame, customers: DataFrame, products: DataFrame,
     members are written before the batch's facts.
     """
     spark = stream.sparkSession
-    cust, prod = master_snapshot(customers, products)
+    cust, prod = master_snapshot(customers, products, checkpoint)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         load_lines(spark, warehouse, batch, cust, prod,

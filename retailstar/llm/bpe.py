@@ -43,7 +43,7 @@ class Codec:
     """Exact encoding by pieces: each distinct piece is encoded once while it
     is remembered. Token ids are little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str, remember: int = 700_000) -> None:
+    def __init__(self, path: str, remember: int = 400_000) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
@@ -54,6 +54,11 @@ class Codec:
         self.chunks: dict[bytes, tuple[int, bytes, int]] = {}
         self.bytes_of = _token_bytes(self.tokenizer)
 
+    def forget(self) -> None:
+        """Free the memory of all pieces and chunks."""
+        for seen in (self.known, self.words, self.chunks):
+            seen.clear()
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text."""
         if len(self.known) + len(self.words) > self.remember:
@@ -163,6 +168,7 @@ def encode_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", te
             ends = np.cumsum([0, *(len(ids) // 4 for ids in coded)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(coded), "<i4")))
             yield pa.RecordBatch.from_arrays([batch.column(0), ids, pa.array(map(own.decode, coded), pa.string())], names)
+        own.forget()  # the worker lives on and may serve other jobs
 
     names = [id_col, "ids", "decoded"]
     rows = docs.select(id_col, text_col)

@@ -1,16 +1,20 @@
 """Language model of variable-length contexts: a probabilistic suffix tree.
 
-A context (the last few words) stays in the tree when it is frequent enough
-and its next-word distribution diverges from that of the next shorter context.
-A word's probability comes from the longest context in the tree, smoothed with
-the shorter ones down to the word's own frequency. Shares of the corpus bound
-the tree, so it fits into every task at any corpus size; the frequencies of
-all other words stay in Spark and are joined.
+A context (the last few words) stays in the tree when words that follow it
+repeat and its next-word distribution diverges from that of the next shorter
+context. A word's probability comes from the longest context in the tree,
+smoothed with the shorter ones down to the word's own frequency.
+
+The tree grows with the corpus, so it is a Spark table. It holds one number
+for each run of words: what the run adds to the log probability of a text that
+contains it. A text's score is the sum over its runs. Tasks hold the frequent
+runs; the others are joined by key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailstar.llm.bloom import BlockedBloom
 from retailstar.llm.words import Words, distinct, hash_words, mix, slices
 from retailstar.session import stage
 
@@ -32,10 +37,23 @@ def _tokens(texts: pa.Array) -> Words:
     return Words(np.insert(words.hashes, words.bounds[1:], _END), bounds)
 
 
-def _child(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """Key of a context and one more word: an earlier one for a longer
-    context, or the next one for a transition."""
-    return mix(context * _TURN + word)
+def _join(context: np.ndarray, suffix: np.ndarray) -> np.ndarray:
+    """Key of a run of words from those of the run without its last word and
+    without its first."""
+    return mix(context * _TURN + suffix)
+
+
+def _runs(tokens: Words, longest: int) -> Iterator[np.ndarray]:
+    """For 1 to `longest` words: the key of the run that ends with each token,
+    0 where the text has fewer words up to it."""
+    place = np.arange(len(tokens.hashes)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
+    run = tokens.hashes
+    yield run
+    for k in range(1, longest):
+        before = np.zeros(len(run), np.uint64)
+        before[1:] = run[:-1]
+        run = np.where(place >= k, _join(before, run), np.uint64(0))
+        yield run
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
@@ -76,187 +94,155 @@ def _batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in columns], names)
 
 
-class Tree(NamedTuple):
-    """The part of the model that every task holds."""
+class Model(NamedTuple):
+    """`base` and `gain` of a run are what it adds to the log10 probability of
+    a text by word frequencies alone and by the tree, beyond that of an unseen
+    word for each token. Runs that aren't in the model add nothing."""
 
-    words: np.ndarray  # frequent words, sorted
-    counts: np.ndarray
+    depth: int
     total: int
     distinct: int
-    nodes: np.ndarray  # contexts in the tree, sorted
-    rest: np.ndarray  # log10 of what each context leaves to shorter ones
-    steps: np.ndarray  # transitions with a probability of their own, sorted
-    odds: np.ndarray
-
-    def unigram(self, at: np.ndarray) -> np.ndarray:
-        """log10 of the own frequency of frequent words, else 0."""
-        counts = self.counts[at] if len(self.counts) else np.zeros(len(at))
-        return np.where(at >= 0, np.log10((counts + 1) / (self.total + self.distinct + 1)), 0.0)
-
-    def context_gain(self, contexts: list[np.ndarray], word: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its contexts, shortest first,
-        where `own` is that without context."""
-        result = own
-        for context in contexts:
-            node = _find(self.nodes, context)
-            inside = np.flatnonzero(node >= 0)
-            step = _find(self.steps, _child(context[inside], word[inside]))
-            result = result.copy()
-            result[inside] = np.where(step >= 0, self.odds[step] if len(self.odds) else 0.0, result[inside] + self.rest[node[inside]])
-        return result
-
-
-def _contexts(tokens: Words, depth: int) -> Iterator[np.ndarray]:
-    """For 1 to `depth` words: the key of each token's context, 0 where the text has fewer words before it."""
-    place = np.arange(len(tokens.hashes)) - np.repeat(tokens.bounds[:-1], np.diff(tokens.bounds))
-    context = np.full(len(place), _TURN)
-    for k in range(1, depth + 1):
-        before = np.zeros(len(place), np.uint64)
-        before[k:] = tokens.hashes[:-k]
-        context = np.where(place >= k, _child(context, before), np.uint64(0))
-        yield context
-
-
-class Model(NamedTuple):
-    tree: Tree
-    vocabulary: DataFrame
-    """`word` (hash) and `count` of all words and the end token."""
-
-
-def fit(docs: DataFrame, depth: int = 2, word_share: float = 1e-6, context_share: float = 1e-4, divergence: float = 0.02, text_col: str = "text") -> Model:
-    """Learn from all whole texts. Words and transitions that make up at least
-    `word_share` of all tokens can enter the tree (at most 1 / word_share
-    each), and contexts from `context_share` on. A context stays if its
-    divergence from the shorter one is at least `divergence` (nats)."""
+    runs: np.ndarray  # frequent runs, sorted
+    base: np.ndarray
+    gain: np.ndarray
+    others: DataFrame  # `run`, `base`, `gain` of all other runs
+    known: BlockedBloom  # of the other runs
+
+
+def fit(docs: DataFrame, depth: int = 2, least: int = 2, divergence: float = 0.02, frequent_share: float = 1e-6, text_col: str = "text") -> Model:
+    """Learn from all whole texts. Every word counts, and each word that
+    follows a context of up to `depth` words at least `least` times, whatever
+    the corpus size. A context stays if its divergence from the shorter one is
+    at least `divergence` (nats). Runs that make up `frequent_share` of all
+    tokens are copied into tasks (at most 1 / frequent_share of each length)."""
     texts = docs.select(F.col(text_col).alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
         for batch in slices(batches, "text", 1 << 20):
             found, n = np.unique(_tokens(batch.column(0)).hashes, return_counts=True)
-            yield from (_batch(x, ["word", "count"]) for x in tally.add(found, n))
-        yield from (_batch(x, ["word", "count"]) for x in tally.flush())
-
-    vocabulary = stage(texts.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count")), "vocabulary")
-    sums = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
-    frequent = vocabulary.where(F.col("count") >= max(1, sums.total * word_share)).toPandas()
-    words = frequent["word"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(words)
-    none, zero = np.zeros(0, np.uint64), np.zeros(0)
-    tree = Tree(words[order], frequent["count"].to_numpy(np.int64)[order], sums.total, sums.distinct, none, zero, none, zero)
-
-    common = (tree.counts >= sums.total * context_share) & (tree.words != _END)
-    candidates = _child(np.full(common.sum(), _TURN), tree.words[common])
-    sizes = tree.counts[common]
-    above = np.zeros((0, len(candidates)), np.uint64)  # keys of each candidate's shorter contexts
+            yield from (_batch(x, ["run", "count"]) for x in tally.add(found, n))
+        yield from (_batch(x, ["run", "count"]) for x in tally.flush())
+
+    words = stage(texts.mapInArrow(count, "run long, count long").groupBy("run").agg(F.sum("count").alias("count")), "vocabulary")
+    sums = words.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("total"), F.count("*").alias("distinct")).first()
+    own = F.log10(F.col("count") + F.lit(1.0))
+    parts = [words.select("run", "count", own.alias("base"), own.alias("gain"))]
+    shorter = words.select("run", "count", (own - F.log10(F.lit(sums.total + sums.distinct + 1.0))).alias("odds"))
     for length in range(1, depth + 1):
-        order = np.argsort(candidates)
-        candidates, sizes, above = candidates[order], sizes[order], above[:, order]
-        steps = _count_steps(texts, candidates, tree.words, length, sums.total * word_share)
-        tree, (candidates, sizes, above) = _grow(tree, steps, candidates, sizes, above, divergence, sums.total * context_share)
-        if not len(candidates):
-            break
-    return Model(tree, vocabulary)
+        steps, contexts = _grow(texts, shorter, length, least, divergence)
+        parts += [x.select("run", "count", F.lit(0.0).alias("base"), "gain") for x in (steps.where("gain <> 0"), contexts)]
+        shorter = steps.select("run", "count", "odds")
+
+    runs = reduce(DataFrame.union, parts).groupBy("run").agg(F.max("count").alias("count"), F.sum("base").alias("base"), F.sum("gain").alias("gain"))
+    runs = stage(runs, "runs")
+    frequent = F.col("count") >= sums.total * frequent_share
+    held = runs.where(frequent).select("run", "base", "gain").toPandas()
+    keys = held["run"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(keys)
+    others = runs.where(~frequent).select("run", "base", "gain")
+    return Model(depth, sums.total, sums.distinct, keys[order], held["base"].to_numpy(float)[order], held["gain"].to_numpy(float)[order], others, BlockedBloom(others, "run"))
 
 
-def _count_steps(texts: DataFrame, candidates: np.ndarray, words: np.ndarray, length: int, least: float) -> np.ndarray:
-    """Frequent transitions from contexts of `length` words, as columns: key,
-    context, next word, the contexts of one more and of as many words that end
-    with the next word, and the count."""
+def _count_steps(texts: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:
+    """Runs of `length` + 1 words that occur at least `least` times: `run`,
+    `context` (without the last word), `suffix` (without the first), `count`."""
+    frequent = BlockedBloom(shorter.where(F.col("count") >= least), "run")  # a run is never more frequent than its parts
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tally = _Tally()
-        names = ["step", "count", "context", "word", "longer", "parent"]
+        names = ["count", "context", "suffix"]
         for batch in slices(batches, "text", 1 << 20):
-            tokens = _tokens(batch.column(0))
-            *_, context, longer = _contexts(tokens, length + 1)
-            at = np.flatnonzero(_find(candidates, context) >= 0)
-            at = at[_find(words, tokens.hashes[at]) >= 0]
-            step, first, n = np.unique(_child(context[at], tokens.hashes[at]), return_index=True, return_counts=True)
+            *_, part, run = _runs(_tokens(batch.column(0)), length + 1)
+            often = frequent.has(part)
+            at = np.flatnonzero(often[1:] & often[:-1] & (run[1:] != 0)) + 1
+            found, first, n = np.unique(run[at], return_index=True, return_counts=True)
             at = at[first]
-            after = np.minimum(at + 1, len(longer) - 1)
-            last = tokens.hashes[at] == _END
-            yield from (_batch(x, names) for x in tally.add(step, n, context[at], tokens.hashes[at], np.where(last, 0, longer[after]), context[after]))
-        yield from (_batch(x, names) for x in tally.flush())
-
-    counted = texts.mapInArrow(count, "step long, count long, context long, word long, longer long, parent long")
-    values = ["context", "word", "longer", "parent"]
-    sums = counted.groupBy("step").agg(*(F.max(c).alias(c) for c in values), F.sum("count").alias("count"))
-    kept = sums.where(F.col("count") >= max(2, least)).toPandas()
-    return kept.to_numpy(np.int64).view(np.uint64).T
-
-
-def _grow(tree: Tree, steps: np.ndarray, candidates: np.ndarray, sizes: np.ndarray, above: np.ndarray, divergence: float, least: float) -> tuple[Tree, tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Add the candidate contexts that diverge; return the next, longer ones."""
-    step, context, word, longer, parent, count = steps
-    at, n = _find(candidates, context), count.astype(np.int64)
-    lower = tree.context_gain(list(above[:, at]), word, tree.unigram(_find(tree.words, word)))
-    seen = np.bincount(at, n, len(candidates))
-    kinds = np.bincount(at, minlength=len(candidates)) + 1.0  # weight of the shorter context
-    share = np.log(n / np.maximum(1, sizes[at])) - lower * np.log(10)
-    diverges = np.bincount(at, n / np.maximum(1, sizes[at]) * share, len(candidates)) >= divergence
-    kept = diverges[at]
-    rest = np.log10((kinds + np.maximum(0, sizes - seen)) / (sizes + kinds))
-    left = (kinds + np.maximum(0, sizes - seen))[at]
-    odds = np.log10((n + left * 10.0**lower) / (sizes + kinds)[at])
-
-    def merge(keys: np.ndarray, values: np.ndarray, new: np.ndarray, more: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        keys, values = np.append(keys, new), np.append(values, more)
-        order = np.argsort(keys)
-        return keys[order], values[order]
-
-    nodes, rests = merge(tree.nodes, tree.rest, candidates[diverges], rest[diverges])
-    keys, values = merge(tree.steps, tree.odds, step[kept], odds[kept])
-    grown = tree._replace(nodes=nodes, rest=rests, steps=keys, odds=values)
-    more = (longer != 0) & (n >= least)
-    return grown, (longer[more], n[more], np.vstack([above[:, _find(candidates, parent[more])], parent[more]]))
-
-
-def score_texts(docs: DataFrame, model: Model, depth: int = 2, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+            yield from (_batch(x[1:], names) for x in tally.add(found, n, part[at - 1], part[at]))
+        yield from (_batch(x[1:], names) for x in tally.flush())
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            context, suffix, n = (batch.column(i).to_numpy() for i in range(3))
+            yield _batch([_join(context.view(np.uint64), suffix.view(np.uint64)), context, suffix, n], ["run", "context", "suffix", "count"])
+
+    counted = texts.mapInArrow(count, "count long, context long, suffix long")
+    sums = counted.groupBy("context", "suffix").agg(F.sum("count").alias("count")).where(F.col("count") >= least)
+    return sums.mapInArrow(name, "run long, context long, suffix long, count long")
+
+
+def _grow(texts: DataFrame, shorter: DataFrame, length: int, least: int, divergence: float) -> tuple[DataFrame, DataFrame]:
+    """Contexts of `length` words that diverge, and all words after contexts
+    of that length. `shorter` has the runs of `length` words with the `odds`
+    (log10 probability) of their last word."""
+    steps = _count_steps(texts, shorter, length, least)
+    steps = steps.join(shorter.select(F.col("run").alias("context"), F.col("count").alias("size")), "context")
+    steps = stage(steps.join(shorter.select(F.col("run").alias("suffix"), F.col("odds").alias("lower")), "suffix").drop("suffix"), "steps")
+    share = F.col("count") / F.col("size")
+    contexts = steps.groupBy("context").agg(
+        F.max("size").alias("size"),
+        (F.count("*") + 1).alias("kinds"),  # weight of the shorter context
+        F.sum("count").alias("seen"),
+        F.sum(share * (F.ln(share) - F.col("lower") * float(np.log(10)))).alias("divergence"),
+    )
+    rest = F.log10((F.col("kinds") + F.col("size") - F.col("seen")) / (F.col("size") + F.col("kinds")))
+    contexts = stage(contexts.where(F.col("divergence") >= divergence).select("context", "size", "kinds", rest.alias("rest")), "contexts")
+    odds = F.log10(F.col("count") / (F.col("size") + F.col("kinds")) + F.pow(F.lit(10.0), F.col("rest") + F.col("lower")))
+    grown = steps.join(contexts.drop("size"), "context", "left").withColumn("odds", F.coalesce(odds, "lower"))
+    gain = F.coalesce(F.col("odds") - F.col("rest") - F.col("lower"), F.lit(0.0))
+    return stage(grown.select("run", "count", "odds", gain.alias("gain")), "grown"), contexts.select(F.col("context").alias("run"), F.col("size").alias("count"), F.col("rest").alias("gain"))
+
+
+def score_texts(docs: DataFrame, model: Model, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text: the id column, `n_tokens` (words and one end
     token), `n_known` (tokens the model has seen), `base_score` and `score`
     (log10 probability of the text by word frequencies alone and by the tree).
 
     One row per input row. Null and empty texts are one end token.
     """
-    tree = model.tree
+    depth, runs, known = model.depth, model.runs, model.known
+    bases, gains = np.append(model.base, 0.0), np.append(model.gain, 0.0)  # the last for runs that aren't frequent
+    unseen = -np.log10(model.total + model.distinct + 1)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).withColumn("row", F.xxhash64("id", "text"))
     kind = rows.schema["id"].dataType.simpleString()
-    names = ["row", "word", "times", "id", "copies", "n_tokens", "n_known", "base", "score"]
+    names = ["row", "run", "times", "id", "copies", "n_tokens", "n_known", "base", "score"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             tokens = _tokens(batch.column(1))
-            heads = tokens.bounds[:-1]
-            known = _find(tree.words, tokens.hashes)
-            own = tree.unigram(known)
-            full = tree.context_gain(list(_contexts(tokens, depth)), tokens.hashes, own)
+            heads, owners = tokens.bounds[:-1], tokens.owners()
+            own, full, rare = np.zeros(len(owners)), np.zeros(len(owners)), []
+            for found in _runs(tokens, depth + 1):
+                at = _find(runs, found)
+                own += bases[at]
+                full += gains[at]
+                left = np.flatnonzero((at < 0) & (found != 0))
+                left = left[known.has(found[left])]
+                rare.append((owners[left], found[left]))
             size = batch.num_rows
             zero = np.zeros(size, np.int64)
-            place = mix(batch.column(2).to_numpy().view(np.uint64) + np.uint64(1)).view(np.int64)  # of no word
-            sums = [np.diff(tokens.bounds), np.add.reduceat((known >= 0).astype(np.int64), heads), np.add.reduceat(own, heads), np.add.reduceat(full, heads)]
+            place = mix(batch.column(2).to_numpy().view(np.uint64) + np.uint64(1)).view(np.int64)  # of no run
+            sums = [np.diff(tokens.bounds), np.add.reduceat((own > 0).astype(np.int64), heads), np.add.reduceat(own + unseen, heads), np.add.reduceat(full + unseen, heads)]
             yield pa.RecordBatch.from_arrays([batch.column(2), pa.array(place), pa.array(zero), batch.column(0), pa.array(zero + 1), *map(pa.array, sums)], names)
-            # Other words wait for their counts; they have no transitions.
-            rare = np.flatnonzero(known < 0)
-            owner, words, times = distinct(tokens.owners()[rare], tokens.hashes[rare])
+            # Other runs wait for the join.
+            owner, found, times = distinct(*(np.concatenate(x) for x in zip(*rare, strict=True)))
             owner = pa.array(owner)
             nothing = pa.array(np.zeros(len(times), np.int64))
             blank = pa.array(np.zeros(len(times)))
-            yield pa.RecordBatch.from_arrays([batch.column(2).take(owner), pa.array(words.view(np.int64)), pa.array(times), pa.nulls(len(times), batch.column(0).type), nothing, nothing, nothing, blank, blank], names)
+            yield pa.RecordBatch.from_arrays([batch.column(2).take(owner), pa.array(found.view(np.int64)), pa.array(times), pa.nulls(len(times), batch.column(0).type), nothing, nothing, nothing, blank, blank], names)
 
-    parts = rows.mapInArrow(run, f"row long, word long, times long, id {kind}, copies long, n_tokens long, n_known long, base double, score double")
-    own = F.log10((F.coalesce("count", F.lit(0)) + 1) / F.lit(float(tree.total + tree.distinct + 1))) * F.col("times")
-    seen = F.when(F.col("count").isNotNull(), F.col("times")).otherwise(0)
+    parts = rows.mapInArrow(score, f"row long, run long, times long, id {kind}, copies long, n_tokens long, n_known long, base double, score double")
+    others = model.others.select("run", F.col("base").alias("own"), "gain")
     sums = (
-        parts.join(model.vocabulary, "word", "left")
+        parts.join(others, "run", "left")
         .groupBy("row")
         .agg(
             F.max("id").alias("id"),
             F.sum("copies").alias("copies"),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + seen).alias("n_known"),
-            F.sum(F.col("base") + own).alias("base"),
-            F.sum(F.col("score") + own).alias("score"),
+            F.sum(F.col("n_known") + F.when(F.col("own") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("base") + F.coalesce("own", F.lit(0.0)) * F.col("times")).alias("base"),
+            F.sum(F.col("score") + F.coalesce("gain", F.lit(0.0)) * F.col("times")).alias("score"),
         )
     )
     each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))  # repeated rows were summed

@@ -114,6 +114,38 @@ def test_language_model(docs, rows):
     assert sum(r[4] for r in got) > sum(r[3] for r in got)
 
 
+def test_language_model_contexts(spark):
+    """Contexts of a few occurrences count in a corpus of any size."""
+    r = random.Random(2)
+    made = [" ".join(r.choices(WORDS, k=400)) for _ in range(200)] + ["left right turn"] * 3 + ["left wing turn", "right turn"]
+    count, after = Counter(), defaultdict(dict)
+    for text in made:
+        w = [*text.split(), "\n"]
+        count.update(tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1))
+    for run, n in count.items():
+        if len(run) > 1 and n > 1:
+            after[run[:-1]][run[-1]] = n
+    total, kinds = (f(n for run, n in count.items() if len(run) == 1) for f in (sum, lambda x: len(list(x))))
+
+    def odds(context, word):
+        if not context:
+            return (count[word,] + 1) / (total + kinds + 1)
+        lower, size, steps = odds(context[1:], word), count[context], after[context]
+        if not steps or sum(n / size * math.log(n / size / odds(context[1:], w)) for w, n in steps.items()) < 0.02:
+            return lower
+        weight = len(steps) + 1
+        return (steps.get(word, 0) + (weight + size - sum(steps.values())) * lower) / (size + weight)
+
+    docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
+    tried = docs.where("doc_id % 50 = 0 or doc_id >= 200")
+    for share in (1e-6, 1e-3):
+        got = {x.doc_id: x for x in suffix_tree.score_texts(tried, suffix_tree.fit(docs, frequent_share=share)).collect()}
+        for i, x in got.items():
+            w = [*made[i].split(), "\n"]
+            assert x.score == pytest.approx(sum(math.log10(odds(tuple(w[max(0, k - 2) : k]), w[k])) for k in range(len(w))))
+        assert got[200].score > got[200].base_score + 3
+
+
 def test_toxicity(spark):
     r = random.Random(1)
     made = [(i, " ".join(r.choices(WORDS, k=80) + ["nasty", "vile"] * (i % 4 == 0)), int(i % 4 == 0)) for i in range(400)]

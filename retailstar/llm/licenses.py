@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from retailstar.llm.words import SYMBOLS, distinct, hash_words, slices, window_hashes
@@ -26,71 +26,107 @@ NOTICES = {
 }
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct word bigrams and the text each is in. Case and symbols don't count."""
-    words = hash_words(texts, SYMBOLS, lower=True)
-    pairs, starts = window_hashes(words, 2)
-    owners, grams, _ = distinct(words.owners()[starts], pairs)
-    return grams, owners
+class _Template(NamedTuple):
+    name: str
+    grams: np.ndarray  # distinct word bigrams, sorted
+    reach: int  # most bigrams of a window
+
+
+def _template(name: str, text: str, share: float) -> _Template:
+    grams, _ = window_hashes(hash_words(pa.array([text]), SYMBOLS, lower=True), 2)
+    return _Template(name, np.unique(grams), int(len(grams) / share))
+
+
+class _Place(NamedTuple):
+    start: int
+    stop: int
+    shared: int
+    dice: float
+    name: str
+
+
+def _places(grams: np.ndarray, template: _Template, dice: float) -> Iterator[_Place]:
+    """Windows of one text that are alike enough, from left to right. Each
+    begins and ends with a bigram of the template."""
+    inside = np.isin(grams, template.grams)
+    order = np.argsort(grams, kind="stable")
+    same = np.flatnonzero(grams[order[1:]] == grams[order[:-1]])
+    before, after = np.full(len(grams), -1), np.full(len(grams), len(grams))  # the same bigram's last and next place
+    before[order[same + 1]], after[order[same]] = order[same], order[same + 1]
+
+    def best(new: np.ndarray, hit: np.ndarray) -> tuple[int, int, float]:
+        """How far to go for the highest coefficient, the bigrams shared there and the coefficient."""
+        shared = np.cumsum(new & hit)
+        score = np.where(hit, 2 * shared / (np.cumsum(new) + len(template.grams)), 0.0)
+        k = int(np.argmax(score))
+        return k, int(shared[k]), float(score[k])
+
+    def ahead(start: int) -> tuple[int, int, float]:
+        stop = start + template.reach
+        return best(before[start:stop] < start, inside[start:stop])
+
+    # A window that is alike enough shares at least this many bigrams.
+    least = len(template.grams) * dice / (2 - dice)
+    starts, total = np.flatnonzero(inside), np.append(0, np.cumsum(inside))
+    starts = starts[total[np.minimum(starts + template.reach, len(grams))] - total[starts] >= least]
+    at = 0
+    while at < len(starts):
+        start = int(starts[at])
+        size, _, score = ahead(start)
+        if score < dice:
+            at += 1
+            continue
+        last = start + size
+        back, _, _ = best(after[start : last + 1][::-1] > last, inside[start : last + 1][::-1])
+        start = last - back
+        size, shared, score = ahead(start)
+        yield _Place(start, start + size, shared, score, template.name)
+        at = int(np.searchsorted(starts, start + size, "right"))
 
 
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, dice: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find licence notices: one row for each input row and licence in it with
-    the id, `license`, the best `dice` and `places` (lines, paragraphs and
-    whole texts that hold it).
-
-    Each line, each paragraph of several lines and each whole text of several
-    paragraphs is compared with the notices whose bigram count allows the
-    coefficient, and counts for the most alike (of equals, the first by name).
-    Null and empty texts, and notices of one word, match nothing. Rows that
-    repeat an id are reported each.
+    the id, `license`, the best `dice` and `places` (how often it is there).
+
+    Notices are found anywhere in a text, whatever its line breaks: windows of
+    words are compared with each notice. Where windows overlap, the one that
+    shares most bigrams counts (of equals the most alike, then the first by
+    name). Case and symbols don't count. Null and empty texts, and notices of
+    one word, match nothing. Rows that repeat an id are reported each.
     """
-    chosen = dict(sorted((NOTICES if notices is None else notices).items()))
-    names = list(chosen)
+    chosen = sorted((NOTICES if notices is None else notices).items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, owner = _bigrams(pa.array(chosen.values(), pa.string()))
-        templates = [grams[owner == i] for i in range(len(names))]
         share = dice / (2 - dice)
-        bounds = [(len(t) * share, len(t) / share) for t in templates]
-        known = np.unique(grams)
+        templates = [t for t in (_template(name, text, share) for name, text in chosen) if len(t.grams)]
+        least = np.array([len(t.grams) * share for t in templates])
+        known = np.unique(np.concatenate([np.zeros(0, np.uint64), *(t.grams for t in templates)]))
         for batch in slices(batches, text_col):
-            texts = batch.column(1)
-            hits: dict[tuple[int, int], list[float]] = {}
-            for row, unit in _units(texts):
-                # Only units that share a bigram with a notice are sized up.
-                words = hash_words(unit, SYMBOLS, lower=True)
-                pairs, starts = window_hashes(words, 2)
-                close = np.unique(words.owners()[starts[np.isin(pairs, known)]])
-                pairs, owners = _bigrams(unit.take(pa.array(close)))
-                sizes = np.bincount(owners, minlength=len(close))
-                best, which = np.zeros(len(close)), np.zeros(len(close), int)
-                for i, (template, (low, high)) in enumerate(zip(templates, bounds, strict=True)):
-                    fits = (sizes >= low) & (sizes <= high) & (sizes > 0)
-                    shared = np.bincount(owners[fits[owners] & np.isin(pairs, template)], minlength=len(close))
-                    score = 2 * shared / np.maximum(1, sizes + len(template))
-                    better = fits & (score >= dice) & (score > best)
-                    best[better], which[better] = score[better], i
-                for k in np.flatnonzero(best):
-                    hits.setdefault((int(row[close[k]]), int(which[k])), []).append(float(best[k]))
-            at = list(hits)
-            columns = [batch.column(0).take(pa.array([a for a, _ in at], pa.int64())), pa.array([names[i] for _, i in at], pa.string()), pa.array([max(hits[x]) for x in at], pa.float64()), pa.array([len(hits[x]) for x in at], pa.int64())]
+            words = hash_words(batch.column(1), SYMBOLS, lower=True)
+            pairs, starts = window_hashes(words, 2)
+            owners = words.owners()[starts]
+            bounds = np.searchsorted(owners, np.arange(batch.num_rows + 1))
+            hit = np.flatnonzero(np.isin(pairs, known))
+            row, grams, _ = distinct(owners[hit], pairs[hit])
+            near: dict[int, list[_Template]] = {}
+            for template, enough in zip(templates, least, strict=True):
+                shared = np.bincount(row[np.isin(grams, template.grams)], minlength=batch.num_rows)
+                for i in np.flatnonzero(shared >= enough):
+                    near.setdefault(int(i), []).append(template)
+            found = []
+            for i, close in near.items():
+                text = pairs[bounds[i] : bounds[i + 1]]
+                taken: list[_Place] = []
+                for place in sorted((x for t in close for x in _places(text, t, dice)), key=lambda x: (-x.shared, -x.dice, x.name)):
+                    if all(place.stop < x.start or place.start > x.stop for x in taken):
+                        taken.append(place)
+                for name in sorted({x.name for x in taken}):
+                    scores = [x.dice for x in taken if x.name == name]
+                    found.append((i, name, max(scores), len(scores)))
+            at, names, scores, places = zip(*found, strict=True) if found else ((), (), (), ())
+            columns = [batch.column(0).take(pa.array(at, pa.int64())), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(places, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, [id_col, "license", "dice", "places"])
 
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(run, f"`{id_col}` {kind}, license string, dice double, places long")
-
-
-def _units(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Lines, paragraphs of several lines, and whole texts of several
-    paragraphs, each with the rows that they stand in."""
-    rows, whole = np.arange(len(texts)), texts.fill_null("")
-    paragraphs = pc.split_pattern(whole, "\n\n")
-    owner, parts = pc.list_parent_indices(paragraphs).to_numpy(), paragraphs.flatten()
-    lines = pc.split_pattern(parts, "\n")
-    yield owner[pc.list_parent_indices(lines).to_numpy()], lines.flatten()
-    several = pc.list_value_length(lines).to_numpy() > 1
-    yield owner[several], parts.filter(pa.array(several))
-    several = pc.list_value_length(paragraphs).to_numpy() > 1
-    yield rows[several], whole.filter(pa.array(several))

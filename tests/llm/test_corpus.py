@@ -185,6 +185,18 @@ def test_licenses(spark):
     assert [(r[0], r[1]) for r in result(found)] == [(0, "Apache-2.0"), (1, "MIT"), (2, "MIT")]
 
 
+def test_licenses_within_lines(spark):
+    """Notices that share their line, wrap or lie within longer text; all texts are made up."""
+    r = random.Random(4)
+    filler = " ".join(r.choices(WORDS, k=300))
+    long = " ".join(f"t{i}" for i in range(40)) + "\n\n" + " ".join(f"u{i}" for i in range(40))
+    notices = {**licenses.NOTICES, "Long": long}
+    made = ["Copyright 2020 Jane Doe. Released under the MIT License.", f"{filler} Released under the\nMIT License. {filler}", f"{filler}\n\n{long}\n\n{filler} {long}",
+            f"{filler} This work is licensed under the GNU General Public License, version 3. Under the {filler}", filler]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"), notices)
+    assert result(found) == [(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "Long", 1.0, 2), (3, "GPL-3.0", 1.0, 1)]
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = bpe.default_tokenizer()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +27,16 @@ NOTICES = {
 }
 
 
+#: Full texts and standard file headers: <SPDX identifier>[.header].txt.
+TEXTS = Path(__file__).with_name("license_texts")
+
+
+def usual_notices() -> list[tuple[str, str]]:
+    """SPDX identifier and text of all short notices, file headers and full texts."""
+    files = [(x.stem.removesuffix(".header"), x.read_text(encoding="utf-8")) for x in TEXTS.glob("*.txt")]
+    return sorted([*NOTICES.items(), *files])
+
+
 class _Template(NamedTuple):
     name: str
     grams: np.ndarray  # distinct word bigrams, sorted
@@ -87,6 +98,8 @@ def _places(grams: np.ndarray, template: _Template, dice: float) -> Iterator[_Pl
 def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, dice: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find licence notices: one row for each input row and licence in it with
     the id, `license`, the best `dice` and `places` (how often it is there).
+    Without `notices`, the usual short notices, file headers and full texts
+    are looked for.
 
     Notices are found anywhere in a text, whatever its line breaks: windows of
     words are compared with each notice. Where windows overlap, the one that
@@ -94,7 +107,7 @@ def scan_licenses(docs: DataFrame, notices: dict[str, str] | None = None, dice:
     name). Case and symbols don't count. Null and empty texts, and notices of
     one word, match nothing. Rows that repeat an id are reported each.
     """
-    chosen = sorted((NOTICES if notices is None else notices).items())
+    chosen = usual_notices() if notices is None else sorted(notices.items())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         share = dice / (2 - dice)

@@ -197,6 +197,18 @@ def test_licenses_within_lines(spark):
     assert result(found) == [(0, "MIT", 1.0, 1), (1, "MIT", 1.0, 1), (2, "Long", 1.0, 2), (3, "GPL-3.0", 1.0, 1)]
 
 
+def test_license_texts(spark):
+    """Each full text and file header is found as itself, also within a made-up document."""
+    texts = licenses.usual_notices()
+    filler = " ".join(random.Random(6).choices(WORDS, k=100))
+    made = [text if i % 2 else f"{filler} {' '.join(text.split())} {filler}" for i, (_, text) in enumerate(texts)]
+    made += ["MIT License\n\nCopyright (c) 2020 Jane Doe\n\n" + (licenses.TEXTS / "MIT.txt").read_text(),
+             "# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+             "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version."]
+    found = licenses.scan_licenses(spark.createDataFrame(list(enumerate(made)), "doc_id long, text string"))
+    assert sorted(tuple(r[:2]) for r in found.collect()) == list(enumerate([*(name for name, _ in texts), "MIT", "GPL-3.0"]))
+
+
 def test_empty_tables(spark, scratch):
     none = spark.createDataFrame([], "doc_id long, text string")
     path = bpe.default_tokenizer()

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from retailstar.llm.bloom import BlockedBloom
 from retailstar.llm.words import Words, hash_words, mix, slices, window_hashes
 
+_BITS = 63  # of a signed 64-bit number that can mark hits
+
 
 def _sliding_minimum(values: np.ndarray, span: int) -> np.ndarray:
     """Smallest of each `span` values in a row."""
@@ -88,6 +90,9 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
             stands = np.zeros(len(starts), bool)
             stands[first] = True
             heads = np.flatnonzero(np.diff(place, prepend=-1) | (np.diff(starts, prepend=-2) != 1))
+            # A run's hits become the bits of one number, so longer runs are cut.
+            within = starts - np.repeat(starts[heads], np.diff(np.append(heads, len(starts))))
+            heads = np.flatnonzero(within % _BITS == 0)
             ends = np.append(heads, len(starts)).astype(np.int32)
             bits = np.where(settled, np.int64(1) << (starts - np.repeat(starts[heads], np.diff(ends))), 0)
             owner = words.owners()[starts[heads]]
@@ -117,7 +122,7 @@ def remove_repeats(docs: DataFrame, window: int = 35, id_col: str = "doc_id", te
                 if found.is_valid:
                     start, mask = (found.values.field(i).to_numpy() for i in range(2))
                     edges = np.zeros(len(words) + 1, np.int64)
-                    for k in range(window):
+                    for k in range(min(window, _BITS)):
                         at = start[(mask >> k) & 1 == 1] + k
                         np.add.at(edges, at, 1)
                         np.add.at(edges, at + window, -1)

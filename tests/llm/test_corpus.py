@@ -67,6 +67,20 @@ def test_repeats(docs, rows):
     assert result(repeats.remove_repeats(docs)) == sorted(want, key=repr)
 
 
+@pytest.mark.parametrize("window", [63, 130, 200])
+def test_repeats_of_long_windows(spark, window):
+    r = random.Random(7)
+    shared = r.choices(WORDS, k=450)
+    made = [r.choices(WORDS, k=30) + shared + ["end"], ["start", *shared[:333]], shared[100:] + r.choices(WORDS, k=50), r.choices(WORDS, k=500)]
+    count = Counter(tuple(w[i : i + window]) for w in made for i in range(len(w) - window + 1))
+    want = []
+    for key, w in enumerate(made):
+        gone = {j for i in range(len(w) - window + 1) if count[tuple(w[i : i + window])] > 1 for j in range(i, i + window)}
+        want.append((key, len(w), len(gone), " ".join(x for i, x in enumerate(w) if i not in gone)))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(made)], "doc_id long, text string")
+    assert result(repeats.remove_repeats(docs, window=window)) == want
+
+
 def test_contamination(spark, docs, rows):
     items = [(1, " ".join(texts()[8].split()[:20])), (2, "ONE"), (3, None), (4, "?!"), (5, "one more")]
     found = result(decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))

@@ -58,10 +58,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
 
     A passage is `window` words in a row of an item, or a whole shorter item.
     Null texts have no words; items without words are never found. Items that
-    repeat an id count once. Rows that repeat an id and text get equal results.
+    repeat an id count once; items without an id count for `n_hit` but aren't
+    among `items`. Rows that repeat an id and text get equal results.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), _words(F.col(item_text_col)).alias("w"))
-    items = items.where("size(w) > 0 and item is not null").withColumn("len", F.least(F.size("w"), F.lit(window)))
+    items = items.where("size(w) > 0").withColumn("len", F.least(F.size("w"), F.lit(window)))
     items = stage(items, "items")
     lengths = sorted(row.len for row in items.select("len").distinct().collect())  # `window` values at most
 

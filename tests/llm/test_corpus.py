@@ -81,6 +81,12 @@ def test_repeats_of_long_windows(spark, window):
     assert result(repeats.remove_repeats(docs, window=window)) == want
 
 
+def test_contamination_by_items_without_id(spark):
+    docs = spark.createDataFrame([(1, "say one more word"), (2, "none")], "doc_id long, text string")
+    items = spark.createDataFrame([(None, "one more"), (7, "word")], "item_id long, text string")
+    assert result(decontamination.find_contamination(docs, items)) == [(1, 4, 3, ["7"]), (2, 1, 0, [])]
+
+
 def test_contamination(spark, docs, rows):
     items = [(1, " ".join(texts()[8].split()[:20])), (2, "ONE"), (3, None), (4, "?!"), (5, "one more")]
     found = result(decontamination.find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))

@@ -47,6 +47,13 @@ def test_recommends_what_alike_customers_bought(spark):
     assert first[3] == "C" and first[4] == "E"
 
 
+def test_recommends_less_alike_products_before_best_sellers(spark):
+    bought = {1: "AB", 2: "AB", 3: "AB", 4: "ABC", 5: "D"}
+    rows = spark.createDataFrame([(c, p) for c, ps in bought.items() for p in ps], "customer_id long, product_id string")
+    found = insights.product_recommendations(rows, k=1, neighbours=1).collect()
+    assert {r.customer_id: (r.product_id, r.score) for r in found if r.customer_id < 4} == dict.fromkeys([1, 2, 3], ("C", 1.0))
+
+
 def test_redelivery_counts_only_other_files(spark):
     again = [line(101, 1, "P1", 2, "2017-01-02", i, file) for i, file in enumerate(["later", "later", "last"])]
     s = frames(spark, lines=LINES + again)

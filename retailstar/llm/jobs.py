@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailstar.llm import bpe, decontamination, embeddings, licenses, repeats, similar_texts, suffix_tree, token_files, toxicity, urls
+from retailstar.llm import bpe, clustering, copies, decontamination, embeddings, licenses, repeats, similar_texts, suffix_tree, token_files, toxicity, urls
 from retailstar.session import scratch_path
 
 #: Site sections to keep or drop: host, start of the path, verdict.
@@ -103,3 +103,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = suffix_tree.fit(docs.where(~held_out))
     scored = suffix_tree.score_texts(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def text_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that are equal but for white space; keep the longest
+    of each group."""
+    found = copies.find_copies(_table(spark, folder, "documents"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), F.col("digest").alias("text_sha256"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all vectors around eight centroids; digest of each centroid."""
+    found = clustering.cluster_vectors(_table(spark, folder, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))

@@ -28,7 +28,7 @@ def without_blanks(text: Column) -> Column:
 
 def _slot(depth: int) -> Column:
     """The first `depth` bits of a key."""
-    return F.shiftrightunsigned("key", 64 - depth) if depth else F.lit(0).cast("long")
+    return F.shiftrightunsigned("key", 64 - depth)
 
 
 def directory(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
@@ -38,7 +38,7 @@ def directory(entries: DataFrame, capacity: int) -> tuple[DataFrame, int]:
     Starts with as many slots as evenly spread keys need. Entries of one key
     are a chain and can't be split, so such a bucket may be overfull.
     """
-    depth = max(0, math.ceil(math.log2(max(1, entries.count()) / capacity)))
+    depth = max(1, math.ceil(math.log2(max(1, entries.count()) / capacity)))
     left, done = entries.select("key"), []
     while True:
         sizes = left.groupBy(_slot(depth).alias("slot")).agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high"))
@@ -70,7 +70,8 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     texts = docs.select(F.col(id_col).alias("id"), F.char_length(given).alias("size"), without_blanks(given).alias("plain"))
     texts = texts.withColumn("key", F.shiftleft(F.shiftrightunsigned(F.xxhash64("plain"), 64 - key_bits), 64 - key_bits))
     rows = stage(texts.select("id", "key", F.sha2("plain", 256).alias("digest")), "keys")
-    repeated = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    # Staged, so that Spark knows their size and moves no text if they are few.
+    repeated = stage(rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key"), "repeated")
     longest = F.min(F.struct(-F.col("size"), "id"))
     groups = texts.join(repeated, "key", "left_semi").groupBy("key", "plain").agg(F.count("*").alias("group_size"), longest.alias("first"))
     entries = stage(groups.select("key", F.sha2("plain", 256).alias("digest"), "group_size", F.col("first.id").alias("keep_id")), "entries")

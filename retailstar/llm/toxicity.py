@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retailstar.llm.words import SYMBOLS, distinct, hash_words, slices
@@ -183,3 +183,18 @@ def score_toxicity(docs: DataFrame, model: Model, id_col: str = "doc_id", text_c
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
     return rows.mapInArrow(run, f"`{id_col}` {kind}, score double, passages array<struct<start: long, end: long, weight: double>>")
+
+
+def toxicity_of(text: Column, model: Model) -> Column:
+    """The score of score_toxicity() as a column. Only the text goes through
+    Python; all other columns of a row stay where they are."""
+
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            out = []
+            for batch in slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]), "text", 1 << 20):
+                weights, bounds = model.weigh(batch.column(0))
+                out += [model.score(model.evidence([p.score for p in top_passages(weights[a:b])], int(b - a))) for a, b in zip(bounds, bounds[1:], strict=False)]
+            yield pa.array(out, pa.float64())
+
+    return F.arrow_udf(score, "double")(text)

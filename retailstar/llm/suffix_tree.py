@@ -1,8 +1,10 @@
 """Language model of variable-length contexts: a probabilistic suffix tree.
 
-A context (the last few words) stays in the tree when words that follow it
-repeat and its next-word distribution diverges from that of the next shorter
-context. A word's probability comes from the longest context in the tree,
+A context (the last few words) stays in the tree when its next-word
+distribution diverges from that of the next shorter context, weighed by how
+often the context was seen. The first time a word follows a context only
+suggests the link; just further times count as evidence, so chance meetings
+leave no trace. A word's probability comes from the longest context in the tree,
 smoothed with the shorter ones down to the word's own frequency.
 
 The tree grows with the corpus, so it is a Spark table. It holds one number
@@ -109,11 +111,12 @@ class Model(NamedTuple):
     known: BlockedBloom  # of the other runs
 
 
-def fit(docs: DataFrame, depth: int = 2, least: int = 2, divergence: float = 0.02, frequent_share: float = 1e-6, text_col: str = "text") -> Model:
+def fit(docs: DataFrame, depth: int = 3, least: int = 2, evidence: float = 8.0, frequent_share: float = 1e-6, text_col: str = "text") -> Model:
     """Learn from all whole texts. Every word counts, and each word that
     follows a context of up to `depth` words at least `least` times, whatever
-    the corpus size. A context stays if its divergence from the shorter one is
-    at least `divergence` (nats). Runs that make up `frequent_share` of all
+    the corpus size. A context stays if the words after it give at least
+    `evidence` (nats) that it tells more than the shorter one; only contexts
+    in the tree are made longer. Runs that make up `frequent_share` of all
     tokens are copied into tasks (at most 1 / frequent_share of each length)."""
     texts = docs.select(F.col(text_col).alias("text"))
 
@@ -130,8 +133,8 @@ def fit(docs: DataFrame, depth: int = 2, least: int = 2, divergence: float = 0.0
     parts = [words.select("run", "count", own.alias("base"), own.alias("gain"))]
     shorter = words.select("run", "count", (own - F.log10(F.lit(sums.total + sums.distinct + 1.0))).alias("odds"))
     for length in range(1, depth + 1):
-        steps, contexts = _grow(texts, shorter, length, least, divergence)
-        parts += [x.select("run", "count", F.lit(0.0).alias("base"), "gain") for x in (steps.where("gain <> 0"), contexts)]
+        steps, contexts = _grow(texts, shorter, length, least, evidence)
+        parts += [x.select("run", "count", F.lit(0.0).alias("base"), "gain") for x in (steps, contexts)]
         shorter = steps.select("run", "count", "odds")
 
     runs = reduce(DataFrame.union, parts).groupBy("run").agg(F.max("count").alias("count"), F.sum("base").alias("base"), F.sum("gain").alias("gain"))
@@ -171,9 +174,9 @@ def _count_steps(texts: DataFrame, shorter: DataFrame, length: int, least: int)
     return sums.mapInArrow(name, "run long, context long, suffix long, count long")
 
 
-def _grow(texts: DataFrame, shorter: DataFrame, length: int, least: int, divergence: float) -> tuple[DataFrame, DataFrame]:
-    """Contexts of `length` words that diverge, and all words after contexts
-    of that length. `shorter` has the runs of `length` words with the `odds`
+def _grow(texts: DataFrame, shorter: DataFrame, length: int, least: int, evidence: float) -> tuple[DataFrame, DataFrame]:
+    """Contexts of `length` words that diverge, and the words after them.
+    `shorter` has the runs of `length` words with the `odds`
     (log10 probability) of their last word."""
     steps = _count_steps(texts, shorter, length, least)
     steps = steps.join(shorter.select(F.col("run").alias("context"), F.col("count").alias("size")), "context")
@@ -183,13 +186,13 @@ def _grow(texts: DataFrame, shorter: DataFrame, length: int, least: int, diverge
         F.max("size").alias("size"),
         (F.count("*") + 1).alias("kinds"),  # weight of the shorter context
         F.sum("count").alias("seen"),
-        F.sum(share * (F.ln(share) - F.col("lower") * float(np.log(10)))).alias("divergence"),
+        F.sum((F.col("count") - 1) * (F.ln(share) - F.col("lower") * float(np.log(10)))).alias("evidence"),
     )
     rest = F.log10((F.col("kinds") + F.col("size") - F.col("seen")) / (F.col("size") + F.col("kinds")))
-    contexts = stage(contexts.where(F.col("divergence") >= divergence).select("context", "size", "kinds", rest.alias("rest")), "contexts")
+    contexts = stage(contexts.where(F.col("evidence") >= evidence).select("context", "size", "kinds", rest.alias("rest")), "contexts")
     odds = F.log10(F.col("count") / (F.col("size") + F.col("kinds")) + F.pow(F.lit(10.0), F.col("rest") + F.col("lower")))
-    grown = steps.join(contexts.drop("size"), "context", "left").withColumn("odds", F.coalesce(odds, "lower"))
-    gain = F.coalesce(F.col("odds") - F.col("rest") - F.col("lower"), F.lit(0.0))
+    grown = steps.join(contexts.drop("size"), "context").withColumn("odds", odds)
+    gain = F.col("odds") - F.col("rest") - F.col("lower")
     return stage(grown.select("run", "count", "odds", gain.alias("gain")), "grown"), contexts.select(F.col("context").alias("run"), F.col("size").alias("count"), F.col("rest").alias("gain"))
 
 

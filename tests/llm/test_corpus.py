@@ -138,23 +138,34 @@ def test_language_model_contexts(spark):
     """Contexts of a few occurrences count in a corpus of any size."""
     r = random.Random(2)
     made = [" ".join(r.choices(WORDS, k=400)) for _ in range(200)] + ["left right turn"] * 3 + ["left wing turn", "right turn"]
-    count, after = Counter(), defaultdict(dict)
+    count = Counter()
     for text in made:
         w = [*text.split(), "\n"]
-        count.update(tuple(w[i : i + n]) for n in (1, 2, 3) for i in range(len(w) - n + 1))
-    for run, n in count.items():
-        if len(run) > 1 and n > 1:
-            after[run[:-1]][run[-1]] = n
+        count.update(tuple(w[i : i + n]) for n in (1, 2, 3, 4) for i in range(len(w) - n + 1))
     total, kinds = (f(n for run, n in count.items() if len(run) == 1) for f in (sum, lambda x: len(list(x))))
+    lower = {run: (n + 1) / (total + kinds + 1) for run, n in count.items() if len(run) == 1}
+    known, rest, dropped = dict(lower), {}, set()
+    for length in (2, 3, 4):
+        after = defaultdict(dict)
+        for run, n in count.items():
+            if len(run) == length and n > 1 and run[:-1] in lower and run[1:] in lower:
+                after[run[:-1]][run] = n
+        grown = {}
+        for context, steps in after.items():
+            size, weight = count[context], len(steps) + 1
+            if sum((n - 1) * math.log(n / size / lower[run[1:]]) for run, n in steps.items()) < 8:
+                dropped.add(context)
+                continue
+            rest[context] = (weight + size - sum(steps.values())) / (size + weight)
+            grown |= {run: n / (size + weight) + rest[context] * lower[run[1:]] for run, n in steps.items()}
+        lower = grown
+        known |= grown
+    assert ("left",) in rest and len(dropped) > 10  # a telling context and chance meetings
 
     def odds(context, word):
-        if not context:
-            return (count[word,] + 1) / (total + kinds + 1)
-        lower, size, steps = odds(context[1:], word), count[context], after[context]
-        if not steps or sum(n / size * math.log(n / size / odds(context[1:], w)) for w, n in steps.items()) < 0.02:
-            return lower
-        weight = len(steps) + 1
-        return (steps.get(word, 0) + (weight + size - sum(steps.values())) * lower) / (size + weight)
+        if (*context, word) in known:
+            return known[(*context, word)]
+        return rest.get(context, 1) * odds(context[1:], word)
 
     docs = spark.createDataFrame(list(enumerate(made)), "doc_id long, text string")
     tried = docs.where("doc_id % 50 = 0 or doc_id >= 200")
@@ -162,7 +173,7 @@ def test_language_model_contexts(spark):
         got = {x.doc_id: x for x in suffix_tree.score_texts(tried, suffix_tree.fit(docs, frequent_share=share)).collect()}
         for i, x in got.items():
             w = [*made[i].split(), "\n"]
-            assert x.score == pytest.approx(sum(math.log10(odds(tuple(w[max(0, k - 2) : k]), w[k])) for k in range(len(w))))
+            assert x.score == pytest.approx(sum(math.log10(odds(tuple(w[max(0, k - 3) : k]), w[k])) for k in range(len(w))))
         assert got[200].score > got[200].base_score + 3
 
 

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 from ..operators import conform, enrich, masters, quality
 from ..operators.dimensions import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_STORE, DIM_SUPPLIER
 from ..operators.facts import FACT_COLUMNS
-from ..session import scratch_path
+from ..session import scratch_path, stage
 from ..sources.tables import read_sources
 from ..sources.warehouse import Warehouse
-from . import insights, loads, reports
+from ..functions.measures import ratio
+from ..operators.similar_ids import repair_product_ids as similar_product_ids
+from . import corrections, history, insights, loads, patterns, period_counts, reports, store_view
 from .star import derive_warehouse, sales_from_sources
 
 
@@ -246,6 +248,60 @@ def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
     return insights.redelivered_lines(s["transaction_lines"], s["customer_master"], s["product_master"])
 
 
+def customer_survival(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.customer_survival(_sales(spark, folder))
+
+
+def product_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.product_bundles(_sales(spark, folder))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.purchase_sequences(_sales(spark, folder))
+
+
+def revenue_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return patterns.revenue_level_shifts(_sales(spark, folder))
+
+
+def repair_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    s = _sources(spark, folder)
+    return similar_product_ids(s["transaction_lines"], s["product_master"])
+
+
+# --- stored summaries --------------------------------------------------------
+
+def customer_counts_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct customers of every run of whole quarters from 2015 to 2019,
+    from stored daily summaries."""
+    path = scratch_path(spark, "customer-summaries")
+    period_counts.store_summaries(_sales(spark, folder), path)
+    return period_counts.customers_in_periods(spark, path, period_counts.quarter_runs(spark, 2015, 2019))
+
+
+def store_view_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-by-quarter totals after each monthly load.
+
+    All months but the last are merged in one run (the same totals as one by
+    one), then the last, and the last once more, which must change nothing.
+    """
+    sales = stage(_sales(spark, folder).withColumn("load_month", F.trunc("ingested_at", "month")), "sales")
+    path = scratch_path(spark, "store-totals")
+    months = sorted(r.load_month for r in sales.select("load_month").distinct().collect())
+    for part in (months[:-1], months[-1:], months[-1:]):
+        store_view.refresh(spark, path, sales.where(F.col("load_month").isin(part)), part)
+    return store_view.stored_totals(spark, path).select(
+        "load_month", *store_view.KEYS, "total_revenue", "total_quantity", "total_orders",
+        ratio("total_revenue", "total_orders").alias("avg_order_value"))
+
+
+def product_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dated product version with the sales made while it applied."""
+    s = _sources(spark, folder)
+    changes = spark.read.parquet(f"{folder}/product_changes.parquet")
+    return history.load_product_history(spark, scratch_path(spark, "warehouse"), changes, s["transaction_lines"], s["customer_master"])
+
+
 # --- stored warehouse --------------------------------------------------------
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,3 +364,17 @@ def layout_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_batch(spark: SparkSession, folder: str) -> DataFrame:
     return loads.report_batch(spark, _loaded(spark, folder), scratch_path(spark, "reports"))
+
+
+def restate_fact_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the facts of a full load to the stores that rang them up."""
+    root = scratch_path(spark, "warehouse")
+    loads.warehouse_load(spark, root, _sources(spark, folder))
+    return corrections.restate_fact_stores(spark, root, spark.read.parquet(f"{folder}/receipts.parquet"))
+
+
+def anonymise_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Forget the long inactive customers of a full load."""
+    root = scratch_path(spark, "warehouse")
+    loads.warehouse_load(spark, root, _sources(spark, folder))
+    return corrections.anonymise_customers(spark, root)

@@ -8,7 +8,7 @@ import pytest
 from retailstar.plans import jobs
 from retailstar.plans.sql import names, reference_sql
 
-from .compare import duckdb_rows, same_rows
+from .compare import SOURCE_TABLES, duckdb_rows, same_rows
 
 # Jobs that write a full warehouse per call; checked on the smallest scale only.
 HEAVY = {"incremental_load"}
@@ -32,7 +32,7 @@ CASES = [(name, folder) for folder in _folders() for name in names()
 @pytest.mark.parametrize("name,folder", CASES,
                          ids=[f"{n}-{os.path.basename(f)}" for n, f in CASES])
 def test_matches_reference(spark, name, folder):
-    columns, expected = duckdb_rows(folder, reference_sql(name))
+    columns, expected = duckdb_rows(folder, reference_sql(name), (*SOURCE_TABLES, "product_changes", "receipts"))
     df = getattr(jobs, name)(spark, folder)
     assert df.columns == columns
     ok, why = same_rows([tuple(r) for r in df.collect()], expected)

@@ -111,7 +111,7 @@ class Model(NamedTuple):
     known: BlockedBloom  # of the other runs
 
 
-def fit(docs: DataFrame, depth: int = 3, least: int = 2, evidence: float = 8.0, frequent_share: float = 1e-6, text_col: str = "text") -> Model:
+def fit(docs: DataFrame, depth: int = 3, least: int = 3, evidence: float = 8.0, frequent_share: float = 4e-7, text_col: str = "text") -> Model:
     """Learn from all whole texts. Every word counts, and each word that
     follows a context of up to `depth` words at least `least` times, whatever
     the corpus size. A context stays if the words after it give at least
@@ -187,9 +187,13 @@ def _grow(texts: DataFrame, shorter: DataFrame, length: int, least: int, evidenc
         (F.count("*") + 1).alias("kinds"),  # weight of the shorter context
         F.sum("count").alias("seen"),
         F.sum((F.col("count") - 1) * (F.ln(share) - F.col("lower") * float(np.log(10)))).alias("evidence"),
+        F.sum(F.pow(F.lit(10.0), "lower")).alias("expected"),
     )
+    # All other words are rarer after the context than elsewhere, which counts against it.
+    left = F.col("size") - F.col("seen")
+    less = F.when(left > 0, left * F.ln(left / F.col("size") / F.greatest(1 - F.col("expected"), F.lit(1e-9)))).otherwise(0.0)
     rest = F.log10((F.col("kinds") + F.col("size") - F.col("seen")) / (F.col("size") + F.col("kinds")))
-    contexts = stage(contexts.where(F.col("evidence") >= evidence).select("context", "size", "kinds", rest.alias("rest")), "contexts")
+    contexts = stage(contexts.where(F.col("evidence") + less >= evidence).select("context", "size", "kinds", rest.alias("rest")), "contexts")
     odds = F.log10(F.col("count") / (F.col("size") + F.col("kinds")) + F.pow(F.lit(10.0), F.col("rest") + F.col("lower")))
     grown = steps.join(contexts.drop("size"), "context").withColumn("odds", odds)
     gain = F.col("odds") - F.col("rest") - F.col("lower")

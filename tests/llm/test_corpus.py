@@ -148,12 +148,14 @@ def test_language_model_contexts(spark):
     for length in (2, 3, 4):
         after = defaultdict(dict)
         for run, n in count.items():
-            if len(run) == length and n > 1 and run[:-1] in lower and run[1:] in lower:
+            if len(run) == length and n > 2 and run[:-1] in lower and run[1:] in lower:
                 after[run[:-1]][run] = n
         grown = {}
         for context, steps in after.items():
             size, weight = count[context], len(steps) + 1
-            if sum((n - 1) * math.log(n / size / lower[run[1:]]) for run, n in steps.items()) < 8:
+            left, expected = size - sum(steps.values()), sum(lower[run[1:]] for run in steps)
+            less = left * math.log(left / size / (1 - expected)) if left else 0
+            if sum((n - 1) * math.log(n / size / lower[run[1:]]) for run, n in steps.items()) + less < 8:
                 dropped.add(context)
                 continue
             rest[context] = (weight + size - sum(steps.values())) / (size + weight)

@@ -46,7 +46,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document for toxicity with a model that never saw the
     labels of one document in five."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))  # also without an id
     docs = _table(spark, folder, "documents")
     model = toxicity.fit(docs, _table(spark, folder, "labels").where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
@@ -98,7 +98,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document by a language model that never saw one document
     in seven."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))  # also without an id
     docs = _table(spark, folder, "documents")
     model = suffix_tree.fit(docs.where(~held_out))
     scored = suffix_tree.score_texts(docs, model)

@@ -94,9 +94,10 @@ def top_passages(weights: np.ndarray) -> list[Passage]:
     return [Passage(first, end, high - low) for low, high, first, end in kept]
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_terms: int = 50_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", strength: float = 20.0) -> Model:
+def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", strength: float = 20.0) -> Model:
     """Learn from the labelled documents, at most `most_labelled` of them,
-    drawn by a hash of their ids. The prior weighs as much as `strength`
+    drawn by a hash of their ids; that bounds the number of word weights, which
+    are all kept. The prior weighs as much as `strength`
     documents of each kind. Null labels and ids are left out. Without
     both kinds of label every text scores the share of toxic labels."""
     drawn = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
@@ -127,7 +128,7 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_te
     # Two standard errors less: a few copies of one text prove little. One less
     # again, so that many slightly suspect words don't add up to a passage.
     sure = F.signum("odds") * F.greatest(F.lit(0.0), F.abs("odds") - 2 * F.sqrt(1 / a + 1 / b) - 1)
-    terms = counts.withColumn("odds", odds).select("key", sure.alias("weight")).where("weight <> 0").orderBy(F.abs("weight").desc(), "key").limit(most_terms).toPandas()
+    terms = counts.withColumn("odds", odds).select("key", sure.alias("weight")).where("weight <> 0").toPandas()
     keys = terms["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     model = Model(keys[order], np.clip(terms["weight"].to_numpy(float)[order], -2, 8), 1.0, 1.0, 1.0, 0.0)

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,6 +30,8 @@ _SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECES = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 #: A blank after white space: such texts can't simply be split at blanks.
 _RUNS = re.compile(f"[{_SPACE}] ")
+#: A word of Latin letters and the ASCII marks after it, which are always tokens of their own.
+_WORD = re.compile("([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]*)([!-/:-@\\[-`{-~]*)")
 #: A word edge within UTF-8 bytes: a visible ASCII character or the end of a letter before an ASCII blank.
 _FIRST_EDGE = re.compile(rb"[!-~](?=[ \n])")
 _LAST_EDGE = re.compile(rb".*[!-~](?=[ \n])", re.DOTALL)
@@ -53,6 +56,11 @@ class Codec:
         self.words: dict[str, bytes] = {}  # by what follows a single blank
         self.chunks: dict[bytes, tuple[int, bytes, int]] = {}
         self.bytes_of = _token_bytes(self.tokenizer)
+        self.merge = self.tokenizer.model.tokenize
+        self.shown = {byte: letter for letter, byte in _byte_letters().items()}
+        self.blank = self.shown[0x20]
+        # Words go straight to the merges unless a special token may lie within one.
+        self.direct = not any(_WORD.fullmatch(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
 
     def forget(self) -> None:
         """Free the memory of all pieces and chunks."""
@@ -80,9 +88,27 @@ class Codec:
         return [b"".join([*map(known, head), *map(words, tail)]) for head, tail in zip(heads, tails, strict=True)]
 
     def _learn(self, known: dict[str, bytes], before: str, pieces: set[str]) -> None:
-        new = list(pieces.difference(known))
-        found = self.tokenizer.encode_batch_fast([before + piece for piece in new], add_special_tokens=False)
-        known.update((piece, np.array(x.ids, "<u4").tobytes()) for piece, x in zip(new, found, strict=True))
+        others = []
+        for piece in pieces.difference(known):
+            parts = _WORD.fullmatch(piece) if self.direct else None
+            if not parts or not parts[1]:
+                others.append(piece)
+                continue
+            word, marks = parts.groups()
+            if word not in known:
+                known[word] = self._merged(before + word)
+            if marks:
+                if marks not in self.known:
+                    self.known[marks] = self._merged(marks)
+                known[piece] = known[word] + self.known[marks]
+        found = self.tokenizer.encode_batch_fast([before + piece for piece in others], add_special_tokens=False)
+        known.update((piece, np.array(x.ids, "<u4").tobytes()) for piece, x in zip(others, found, strict=True))
+
+    def _merged(self, part: str) -> bytes:
+        """Token ids of a text that is not split before its merges."""
+        if not part.isascii():
+            part = part.encode().decode("latin-1").translate(self.shown)
+        return array("I", [token.id for token in self.merge(part.replace(" ", self.blank))]).tobytes()
 
     def encode_by_chunks(self, texts: list[str], mask: int = 0xFF) -> list[bytes]:
         """As encode(), with reuse of content-defined chunks."""
@@ -129,12 +155,17 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
-    """Bytes of every token. Byte-level vocabularies write printable Latin-1
-    characters as themselves and the other bytes as characters from 256 on."""
+def _byte_letters() -> dict[str, int]:
+    """How byte-level vocabularies write bytes: printable Latin-1 characters as
+    themselves, the others as characters from 256 on."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     letters = {chr(b): b for b in plain}
-    letters |= {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+    return letters | {chr(256 + i): b for i, b in enumerate(b for b in range(256) if b not in set(plain))}
+
+
+def _token_bytes(tokenizer: Tokenizer) -> list[bytes]:
+    """Bytes of every token."""
+    letters = _byte_letters()
     tokens = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
     return [bytes(letters[c] for c in t) if all(c in letters for c in t) else t.encode() for t in tokens]
 

@@ -92,7 +92,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     rows = docs.select(id_col, text_col)
     kind = rows.schema[id_col].dataType.simpleString()
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(parts, id_col).sortWithinPartitions(id_col)
+    # The text's hash spreads rows that share an id, or have none, over several parts.
+    ordered = rows.repartitionByRange(parts, id_col, F.xxhash64(text_col)).sortWithinPartitions(id_col)
     ordered.mapInArrow(run, f"{_FIELDS}, ids array<{kind}>").write.option("compression", "none").parquet(path)
 
 

@@ -123,6 +123,17 @@ def test_tokens(spark, docs, rows, scratch):
         assert keys == sorted(keys, key=lambda k: -1 if k is None else k)
 
 
+def test_token_ids_of_words_and_marks():
+    """Made-up strings of letters, marks and blanks in any order."""
+    own, draw = bpe.Codec(bpe.default_tokenizer()), random.Random(3)
+    signs = "aAzéßǅɏ× ÷ \n\t.,'’!?-_`[]{}~^@\\/:;01ʼ日\u0301<|>"
+    made = ["".join(draw.choices(signs, k=draw.randint(0, 60))) for _ in range(5000)]
+    made += ["it's they'll 'd x's' we're''s", "a<|endoftext|>b <|endoftext|>", "don't. 's"]
+    want = [own.tokenizer.encode(text, add_special_tokens=False).ids for text in made]
+    for encode in (own.encode, own.encode_by_chunks):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(made)] == want
+
+
 def test_language_model(docs, rows):
     model = suffix_tree.fit(docs)
     count = Counter(w for _, t in rows for w in [*t.lower().split(), "\n"])

@@ -150,9 +150,9 @@ class Codec:
 
 
 @lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    """The codec of this Python worker."""
-    return Codec(path)
+def codec(path: str, remember: int = 400_000) -> Codec:
+    """The codec of this Python worker, which remembers so many words, of about 200 bytes each."""
+    return Codec(path, remember)
 
 
 def _byte_letters() -> dict[str, int]:

@@ -63,7 +63,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, id_col: str = "doc_
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, part, first = codec(tokenizer), TaskContext.get().partitionId(), 0
+        own, part, first = codec(tokenizer, 1_000_000), TaskContext.get().partitionId(), 0
         ids: list[bytes] = []
         keys: list[pa.Array] = []
         held = 0

@@ -316,11 +316,13 @@ def layout_facts(spark: SparkSession, source_root: str, target_root: str,
                  table_name: str | None = None) -> DataFrame:
     """Rewrite a stored fact table clustered for selective reads.
 
-    Rows are partitioned by sale year and load on disk and, within each year,
+    Rows are partitioned by sale year on disk and, within each year,
     range-partitioned and sorted by date, product, customer and store keys, so
-    Parquet min/max statistics let readers skip row groups.  The rewrite goes
-    to ``target_root`` (a fact table is never rewritten in place while it is
-    read).  When ``table_name`` is given the result is registered as a catalog
+    the facts of many small loads end in few files of narrow date ranges, and
+    Parquet min/max statistics let readers skip row groups.  The load id
+    becomes an ordinary column: the rewritten table is for reading, and further
+    loads go to the source warehouse.  The rewrite goes to ``target_root`` (a
+    fact table is never rewritten in place while it is read).  When ``table_name`` is given the result is registered as a catalog
     table and its table and column statistics are computed.  Returns per year
     the fact count and revenue, read back from the rewritten table.
     """
@@ -329,7 +331,7 @@ def layout_facts(spark: SparkSession, source_root: str, target_root: str,
     n = _partitions(spark)
     target = table_path(target_root, "fact_sales")
     (facts.repartitionByRange(n, *order).sortWithinPartitions(*order)
-     .write.mode("overwrite").partitionBy("year", "load_id").parquet(target))
+     .write.mode("overwrite").partitionBy("year").parquet(target))
     if table_name:
         spark.sql(f"DROP TABLE IF EXISTS {table_name}")
         spark.catalog.createTable(table_name, path=target, source="parquet")

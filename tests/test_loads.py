@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retailstar.operators import quality
 from retailstar.operators.enrich import current_masters
 from retailstar.plans import loads
-from retailstar.sources.warehouse import STAR_TABLES, open_warehouse
+from retailstar.sources.warehouse import STAR_TABLES, open_warehouse, read_stored
 
 from .fixture import PRODUCTS, frames, line
 
@@ -96,6 +96,22 @@ def test_layout_keeps_rows(spark, scratch, tmp_path):
     assert [(r.year, r.facts) for r in after] == [(2016, 1), (2017, 7)]
 
 
+def test_layout_gathers_daily_loads(spark, scratch, tmp_path):
+    f = frames(spark)
+    day = F.date_add(F.lit("2020-01-01"), F.col("order_id").cast("int") % 40).cast("timestamp")
+    lines = f["transaction_lines"].withColumn("order_id", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(40).cast("long"))))
+    loads.load_lines(spark, scratch, lines.withColumn("ingested_at", day), f["customer_master"], f["product_master"])
+    loads.layout_facts(spark, scratch, str(tmp_path / "clustered"))
+    before, after = (read_stored(spark, root, "fact_sales") for root in (scratch, str(tmp_path / "clustered")))
+    same = after.select(before.columns)
+    assert before.exceptAll(same).count() == same.exceptAll(before).count() == 0
+    assert len(before.inputFiles()) >= 40
+    files = (after.groupBy("year", F.input_file_name()).agg(F.min("date_sk").alias("low"), F.max("date_sk").alias("high"))
+             .orderBy("year", "low", "high").collect())
+    assert len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions")) + 1  # two years
+    assert all(a.year < b.year or a.high <= b.low for a, b in zip(files, files[1:]))
+
+
 def test_report_batch_writes_every_report(spark, scratch, tmp_path):
     wh = loads.warehouse_load(spark, scratch, frames(spark))
     counts = {r.report_name: r.row_count

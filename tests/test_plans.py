@@ -5,7 +5,9 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from retailstar.operators import enrich
 from retailstar.plans import loads, reports
 
 from .fixture import frames
@@ -70,3 +72,28 @@ def test_members_are_found_without_sorting_sales(spark):
         above = lines[:next(i for i, line in enumerate(lines) if "Join" in line)]
         lowest = [line for line in above if "Aggregate" in line][-1]
         assert "HashAggregate" in lowest and "ObjectHash" not in lowest, dim.table
+
+
+def test_partition_of_a_hot_product_is_split(spark):
+    """Both ways to join the masters: for sales, and for lines with reasons."""
+    given = frames(spark)
+    lines = spark.range(60_000).select(
+        F.col("id").alias("order_id"), (F.col("id") % 3 + 1).alias("customer_id"),
+        F.when(F.col("id") % 20 > 0, "P1").otherwise(F.concat(F.lit("P"), F.col("id"))).alias("product_id"),
+        F.lit(1).alias("quantity"), F.lit("2017-01-02").alias("sale_date"),
+        F.lit("2017-01-02 09:00:00").cast("timestamp_ntz").alias("ingested_at"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k"}
+    before = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        customers, products = enrich.current_masters(given["customer_master"], given["product_master"])
+        for joined in (enrich.sales(lines, given["customer_master"], given["product_master"]).groupBy("customer_id", "product_id").count(),
+                       loads.classify_with_attributes(lines, customers, products)):
+            joined.collect()
+            assert "skew=true" in _plan(joined)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retailstar.operators import enrich
 from retailstar.plans import loads, reports
+from retailstar.plans.star import derive_warehouse, sales_from_sources
 
 from .fixture import frames
 
@@ -97,3 +98,10 @@ def test_partition_of_a_hot_product_is_split(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_derived_facts_look_up_only_the_keys_asked_for(spark):
+    wh = derive_warehouse(sales_from_sources(frames(spark)))
+    plan = _plan(wh.facts("customer_sk", "total_revenue"))
+    assert "customer_sk" in plan
+    assert not any(key in plan for key in ("product_sk", "store_sk", "supplier_sk", "date_sk"))

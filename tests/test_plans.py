@@ -7,7 +7,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar.operators import enrich
+from retailstar.operators import analytics, enrich
 from retailstar.plans import loads, reports
 from retailstar.plans.star import derive_warehouse, sales_from_sources
 
@@ -105,3 +105,12 @@ def test_derived_facts_look_up_only_the_keys_asked_for(spark):
     plan = _plan(wh.facts("customer_sk", "total_revenue"))
     assert "customer_sk" in plan
     assert not any(key in plan for key in ("product_sk", "store_sk", "supplier_sk", "date_sk"))
+
+
+def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    """A small table of baskets can hold very many pairs."""
+    monkeypatch.setattr(analytics, "PAIRS_A_TASK", 1000)
+    baskets = spark.range(3000).select((F.col("id") % 50).alias("basket"), F.col("id").alias("item"))
+    pairs = analytics.co_occurrence(baskets, "basket", "item")
+    assert pairs.count() == 50 * 60 * 59 // 2
+    assert ", 91), REPARTITION_BY_NUM" in _plan(pairs)

@@ -24,9 +24,12 @@ class BlockedBloom:
         wanted = math.ceil(keys.count() * bits_per_key / (64 * _WORDS))
         self.blocks = min(most_bytes // (8 * _WORDS), wanted) | 1
         masks = [F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(key, {16 + 6 * i}) & 63 as int))")).alias(f"w{i}") for i in range(_WORDS)]
-        blocks = keys.groupBy(F.pmod("key", F.lit(self.blocks)).alias("block")).agg(*masks).toPandas()
+        blocks = keys.groupBy(F.pmod("key", F.lit(self.blocks)).alias("block")).agg(*masks).toArrow()
         self.table = np.zeros((self.blocks, _WORDS), np.uint64)
-        self.table[blocks["block"].to_numpy(np.int64)] = blocks[[f"w{i}" for i in range(_WORDS)]].to_numpy(np.int64).view(np.uint64)
+        for batch in blocks.to_batches():  # columns of numbers: rows as Python objects would take ten times the memory
+            at = batch.column(0).to_numpy()
+            for i in range(_WORDS):
+                self.table[at, i] = batch.column(i + 1).to_numpy().view(np.uint64)
 
     def has(self, keys: np.ndarray) -> np.ndarray:
         """Whether each 64-bit key may be in the set."""

@@ -62,8 +62,12 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Index of each wanted key among sorted keys, or -1."""
     if not len(keys):
         return np.full(len(wanted), -1)
+    order = np.argsort(wanted)  # searches for neighbours share the processor's cache
+    wanted = wanted[order]
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+    found = np.empty(len(wanted), np.int64)
+    found[order] = np.where(keys[at] == wanted, at, -1)
+    return found
 
 
 class _Tally:
@@ -140,11 +144,12 @@ def fit(docs: DataFrame, depth: int = 3, least: int = 3, evidence: float = 8.0,
     runs = reduce(DataFrame.union, parts).groupBy("run").agg(F.max("count").alias("count"), F.sum("base").alias("base"), F.sum("gain").alias("gain"))
     runs = stage(runs, "runs")
     frequent = F.col("count") >= sums.total * frequent_share
-    held = runs.where(frequent).select("run", "base", "gain").toPandas()
-    keys = held["run"].to_numpy(np.int64).view(np.uint64)
+    held = runs.where(frequent).select("run", "base", "gain").toArrow()
+    keys, base, gain = (held[name].to_numpy() for name in ("run", "base", "gain"))
+    keys = keys.view(np.uint64)
     order = np.argsort(keys)
     others = runs.where(~frequent).select("run", "base", "gain")
-    return Model(depth, sums.total, sums.distinct, keys[order], held["base"].to_numpy(float)[order], held["gain"].to_numpy(float)[order], others, BlockedBloom(others, "run"))
+    return Model(depth, sums.total, sums.distinct, keys[order], base[order], gain[order], others, BlockedBloom(others, "run"))
 
 
 def _count_steps(texts: DataFrame, shorter: DataFrame, length: int, least: int) -> DataFrame:

@@ -3,13 +3,16 @@ empty and long texts, repeated rows and clashing column names."""
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from retailstar.llm import bpe, decontamination, embeddings, licenses, repeats, similar_texts, suffix_tree, token_files, toxicity, urls
+from retailstar.llm.bloom import BlockedBloom
 
 WORDS = [f"w{i}" for i in range(300)]
 
@@ -134,6 +137,17 @@ def test_token_ids_of_words_and_marks():
         assert [np.frombuffer(ids, "<u4").tolist() for ids in encode(made)] == want
 
 
+def test_a_key_filter_is_collected_in_little_memory(spark):
+    keys = spark.range(150_000).select(F.xxhash64("id").alias("key"))
+    BlockedBloom(keys.limit(10), "key")
+    tracemalloc.start()
+    known = BlockedBloom(keys, "key", bits_per_key=512)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert known.has(np.array([row.key for row in keys.limit(1000).collect()])).all()
+    assert peak < 3 * known.table.nbytes
+
+
 def test_language_model(docs, rows):
     model = suffix_tree.fit(docs)
     count = Counter(w for _, t in rows for w in [*t.lower().split(), "\n"])

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from retailstar.llm import clustering
-from retailstar.llm.hard_negatives import mine_hard_negatives
+from retailstar.llm.hard_negatives import _Index, mine_hard_negatives
 from retailstar.llm.split_tree import SplitTree, distances
 
 
@@ -99,3 +99,16 @@ def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert clustering.cluster_vectors(empty).count() == 0
     assert mine_hard_negatives(empty, F.lit(True)).count() == 0
+
+
+def test_the_sample_of_an_index_reaches_the_driver_once(spark):
+    """Not once from each task."""
+    rows = spark.range(0, 40_000, 1, 40).select("id", F.lit(0).cast("long").alias("label"), F.transform(F.sequence(F.lit(1), F.lit(64)), lambda x: (x * F.col("id") % 1000).cast("int")).alias("v"))
+    conf, limit = spark.sparkContext._jsc.sc().conf(), "spark.driver.maxResultSize"
+    before = conf.get(limit, "1g")
+    conf.set(limit, "4m")
+    try:
+        index = _Index(rows.orderBy("id").limit(1000), 64 * 1000**2, 40_000, 4000)
+    finally:
+        conf.set(limit, before)
+    assert index.ids.tolist() == list(range(1000)) and index.values[3, 1] == 6

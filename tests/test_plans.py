@@ -7,9 +7,11 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from retailstar.operators import analytics, enrich
+from retailstar.operators import analytics, enrich, keys
 from retailstar.plans import loads, reports
 from retailstar.plans.star import derive_warehouse, sales_from_sources
+from retailstar.session import stage
+from retailstar.sources.schemas import CUSTOMER_ATTRIBUTES
 
 from .fixture import frames
 
@@ -114,3 +116,20 @@ def test_pairs_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
     pairs = analytics.co_occurrence(baskets, "basket", "item")
     assert pairs.count() == 50 * 60 * 59 // 2
     assert ", 91), REPARTITION_BY_NUM" in _plan(pairs)
+
+
+def test_a_load_writes_no_columns_that_it_does_not_need(spark, monkeypatch, scratch):
+    """Customer attributes aren't written with each line, nor what only orders the facts."""
+    written = {}
+
+    def record(df, name="stage"):
+        written.setdefault(name, []).append(set(df.columns))
+        return stage(df, name)
+
+    monkeypatch.setattr(loads, "stage", record)
+    monkeypatch.setattr(keys, "stage", record)
+    wh = loads.warehouse_load(spark, scratch, frames(spark))
+    assert not written["classified"][0] & set(CUSTOMER_ATTRIBUTES)
+    facts = next(columns for columns in written["keys"] if "total_revenue" in columns)
+    assert not facts & {"ingested_at", "customer_id", "product_id", "sale_date"}
+    assert wh.dim_customer.where("gender is not null").count() == wh.dim_customer.count() > 0

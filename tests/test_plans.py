@@ -133,3 +133,18 @@ def test_a_load_writes_no_columns_that_it_does_not_need(spark, monkeypatch, scra
     facts = next(columns for columns in written["keys"] if "total_revenue" in columns)
     assert not facts & {"ingested_at", "customer_id", "product_id", "sale_date"}
     assert wh.dim_customer.where("gender is not null").count() == wh.dim_customer.count() > 0
+
+
+def test_a_load_does_not_shuffle_lines_to_classify_them(spark):
+    """Lines meet only what the masters lack, with the reasons that the masters give."""
+    given = frames(spark)
+    customers, products = enrich.current_masters(given["customer_master"], given["product_master"])
+    lines = given["transaction_lines"]
+    dear = lines.limit(1).withColumn("quantity", F.lit(2_000_000_000))  # made up: its revenue doesn't fit
+    lines = lines.union(dear)
+    found = enrich.classify_stored_lines(lines, customers, products)
+    assert "Exchange hashpartitioning" not in _plan(found) and "BroadcastHashJoin" in _plan(found)
+    columns = ["order_id", "customer_id", "product_id", "quantity", "sale_date", "ingested_at", "reason"]
+    expected = enrich.classify_lines(lines, customers, products).select(columns)
+    assert found.select(columns).exceptAll(expected).isEmpty() and found.count() == expected.count()
+    assert found.where("reason = 'oversized_revenue'").count() == expected.where("reason = 'oversized_revenue'").count() > 0

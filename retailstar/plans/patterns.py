Level shifts: search blocks of days at once, only for long series (revenue_level_shifts)

Symptom: revenue_level_shifts spent 3308 task seconds per GB of input, 2585 of them CPU time in Python.
Evidence: one stage took 234 of the task seconds. It handed every product's days to Python as a pandas frame, also those of products with too few days for two runs, and searched the cuts of a series one day at a time.
Fix: count a product's days in the shuffle that already gathers them and drop short series there; pass the others as Arrow tables; find the best cuts of up to 28 days in one array operation, as no run between them is allowed. The costs and the choice among equal ones are unchanged. A product whose revenue is unknown now has no shifts, where a long series of it failed the job.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3350 -> 815 s, shuffle 0.87 -> 0.87 GB, spill 0.05 -> 0.04 GB, read 0.31 -> 0.31 GB, longest task 300 -> 43 s, peak JVM execution memory of a task 1718 -> 1651 MB; at 6 GB of input CPU 18204 -> 4198 s, shuffle 20.65 -> 19.42 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 281 -> 42 s, peak JVM execution memory of a task 881 -> 881 MB; with hot keys, at 1 GB of input CPU 3328 -> 827 s, shuffle 0.85 -> 0.85 GB, spill 0.06 -> 0.06 GB, read 0.31 -> 0.31 GB, longest task 294 -> 54 s, peak JVM execution memory of a task 1752 -> 1718 MB.

@@ -4,7 +4,7 @@ when a product's revenue moves to another level."""
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -85,12 +85,16 @@ def level_cuts(values: np.ndarray, shortest: int = 28) -> list[int]:
     best, cuts, back = np.full(n + 1, np.inf), np.zeros(n + 1, int), np.zeros(n + 1, int)
     best[0] = -penalty
     cuts[0] = -1
-    for end in range(shortest, n + 1):
-        start = np.arange(end - shortest + 1)
-        cost = best[start] + penalty + squares[end] - squares[start] - (sums[end] - sums[start]) ** 2 / (end - start)
-        near = np.flatnonzero(cost <= cost.min() + 1e-9 * squares[n])
-        at = near[cuts[near].argmin()]
-        best[end], cuts[end], back[end] = cost[at], cuts[at] + 1, at
+    # Ends less than ``shortest`` apart can't bound the same run, so their best starts are found together.
+    for first in range(shortest, n + 1, shortest):
+        end = np.arange(first, min(first + shortest, n + 1))
+        start = np.arange(end[-1] - shortest + 1)
+        length = end[:, None] - start
+        cost = best[start] + penalty + squares[end, None] - squares[start] - (sums[end, None] - sums[start]) ** 2 / length
+        cost[length < shortest] = np.inf
+        near = cost <= cost.min(axis=1, keepdims=True) + 1e-9 * squares[n]
+        at = np.where(near, cuts[start], n).argmin(axis=1)
+        best[end], cuts[end], back[end] = cost[np.arange(len(end)), at], cuts[at] + 1, at
     found = []
     while n := back[n]:
         found.append(int(n))
@@ -101,15 +105,18 @@ def revenue_level_shifts(sales: DataFrame, shortest: int = 28) -> DataFrame:
     """Dates on which a product's daily revenue moved to another level, with
     the mean before and after. Only days with sales count."""
 
-    def shifts(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("sale_date")
-        values = series["revenue"].to_numpy(float)
+    def shifts(series: pa.Table) -> pa.Table:
+        series = series.sort_by("sale_date")
+        values = series["revenue"].to_numpy()
         edges = [0, *level_cuts(values, shortest), len(values)]
         means = [values[a:b].mean() for a, b in zip(edges, edges[1:])]
-        at = edges[1:-1]
-        return pd.DataFrame({"product_id": series["product_id"].iloc[at].to_numpy(), "shift_date": series["sale_date"].iloc[at].to_numpy(),
-                             "mean_before": means[:-1], "mean_after": means[1:]})
+        first = series.take(pa.array(edges[1:-1], pa.int64()))
+        return pa.table({"product_id": first["product_id"], "shift_date": first["sale_date"],
+                         "mean_before": pa.array(means[:-1], pa.float64()), "mean_after": pa.array(means[1:], pa.float64())})
 
     daily = sales.groupBy("product_id", "sale_date").agg(F.sum("total_revenue").cast("double").alias("revenue"))
+    # Products that sold on too few days for two runs needn't go to Python.
+    days = F.count(F.lit(1)).over(Window.partitionBy("product_id"))
+    daily = daily.withColumn("days", days).where(F.col("days") >= 2 * shortest).drop("days")
     # A product has a row a day at most, so its series fits a task.
-    return daily.groupBy("product_id").applyInPandas(shifts, "product_id string, shift_date date, mean_before double, mean_after double")
+    return daily.groupBy("product_id").applyInArrow(shifts, "product_id string, shift_date date, mean_before double, mean_after double")

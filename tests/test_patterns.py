@@ -4,6 +4,7 @@ brute force, on small rows made up for the tests."""
 import datetime as dt
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -90,6 +91,45 @@ def test_level_shifts(spark):
     assert [tuple(r) for r in found] == [("P", DAY + dt.timedelta(40), 10.5, 100.5)]
 
 
+def test_level_cuts_among_equal_solutions():
+    # Steps of whole numbers give many equal costs; each day's best cut is looked for on its own here.
+    def one_by_one(values, shortest):
+        n, penalty = len(values), values.var(ddof=1) * np.log(len(values))
+        best = {0: (-penalty, -1, [])}
+        for end in range(shortest, n + 1):
+            tried = [(best[s][0] + penalty + ((values[s:end] - values[s:end].mean()) ** 2).sum(), best[s][1] + 1, s)
+                     for s in range(end - shortest + 1) if s in best]
+            least = min(tried)[0] + 1e-9 * n * values.var()
+            cost, count, at = min((t for t in tried if t[0] <= least), key=lambda t: t[1:])
+            best[end] = cost, count, best[at][2] + [at] * (at > 0)
+        return best[n][2]
+
+    r = np.random.default_rng(1)
+    for length in (7, 8, 13, 14, 15, 60):
+        values = np.repeat(r.integers(0, 3, length), 3)[:length * 2].astype(float) + np.arange(length * 2) % 2
+        assert patterns.level_cuts(values, 7) == one_by_one(values, 7)
+    assert patterns.level_cuts(np.arange(13.0), 7) == []
+
+
+def test_level_shifts_of_odd_series(spark):
+    moved = [10.0 + i % 2 + 90 * (i >= 28) for i in range(56)]
+    series = {None: moved, "enough": moved, "a day short": moved[1:], "no revenue known": [None] * 60}
+    rows = [(p, DAY + dt.timedelta(2 * i), x) for p, values in series.items() for i, x in enumerate(values)]
+    rows += [("enough", DAY, 0.0)] * 3  # more sales of one day
+    sales = spark.createDataFrame(rows[::-1], "product_id string, sale_date date, total_revenue double")
+    found = patterns.revenue_level_shifts(sales)
+    assert {tuple(r) for r in found.collect()} == {(p, DAY + dt.timedelta(56), 10.5, 100.5) for p in (None, "enough")}
+    assert patterns.revenue_level_shifts(sales.limit(0)).count() == 0
+
+
+def test_short_series_stay_out_of_python(spark):
+    sales = spark.createDataFrame([("P", DAY, 1.0)], "product_id string, sale_date date, total_revenue double")
+    plan = patterns.revenue_level_shifts(sales)._jdf.queryExecution().executedPlan().toString()
+    below = plan.split("FlatMapGroupsInArrow", 1)[1]
+    assert re.search(r"Filter .*>= 56", below)
+    assert below.count("Exchange hashpartitioning(product_id") == 2  # one for the days, one for the products
+
+
 def test_customers_of_any_period(spark, scratch):
     r = random.Random(2)
     rows = [(DAY + dt.timedelta(r.randrange(200)), r.randrange(3), r.randrange(4000)) for _ in range(20_000)]

@@ -1,5 +1,7 @@
 """Stored facts survive further deliveries, corrected masters and reloads."""
 
+from pyspark.sql import functions as F
+
 from retailstar.operators import enrich, quality
 from retailstar.operators.dimensions import DIM_PRODUCT
 from retailstar.plans import loads
@@ -83,3 +85,28 @@ def test_quarantined_lines_alone_can_be_loaded(spark, scratch):
     tried = loads.reload_rejects(spark, scratch, newer["customer_master"], newer["product_master"])
     assert {r.order_id: r.reason for r in tried.collect()} == {1: None, 2: "malformed_date"}
     assert facts(spark, scratch) == [1]
+
+
+def test_rejects_of_one_load_are_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(order_id):
+        computed.add(1)
+        return order_id
+
+    rejects = enrich.unmatched(*(frames(spark)[t] for t in ("transaction_lines", "customer_master", "product_master")))
+    stored = loads.quarantine(spark, scratch, rejects.withColumn("order_id", counted("order_id")), "one")
+    assert stored.count() == computed.value == 2
+    assert loads.quarantine(spark, scratch, rejects.limit(1), "one").count() == 1
+
+
+def test_lines_without_an_arrival_time(spark, scratch):
+    """They are loaded, but belong to no day of the log."""
+    src = frames(spark, lines=[line(1, 1, "P1", 1, "2019-05-01"), line(2, 1, "P1", 1, "n/a"), line(3, 2, "P2", 1, "2018-05-01")])
+    undated = F.when(F.col("order_id") != 3, F.col("ingested_at"))
+    src["transaction_lines"] = src["transaction_lines"].withColumn("ingested_at", undated)
+    report = load(spark, scratch, src).collect()
+    assert [(r.load_id, r.lines, r.facts_loaded) for r in report] == [("2020-01-01", 2, 1)]
+    assert facts(spark, scratch) == [1, 3]
+    assert {r.year for r in open_warehouse(spark, scratch).dim_date.collect()} == {2018, 2019}

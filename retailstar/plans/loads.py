Warehouse loads: smaller tasks where facts are sorted (incremental_load and all stored loads)

Symptom: incremental_load spilled 599 MB on 6 million lines with a heap of 1200 MB for 4 cores.
Evidence: Spark sized tasks by compressed bytes, so 4 or 5 tasks sorted over a million lines each in the joins and in the write by year and load. Counting the lines of 2,700 loads also fell back to a sort and spilled 86 MB; the earlier count by load and date already ends that.
Fix: let the joins, the numbering and the write of the facts run in at least one task per 500,000 sales, so that their number grows with the load. Memory settings stay as they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2682 -> 1990 s, shuffle 6.73 -> 6.78 GB, spill 1.78 -> 0.31 GB, read 10.81 -> 10.58 GB, longest task 57 -> 26 s, peak JVM execution memory of a task 1007 -> 1007 MB; at 6 GB of input CPU 10014 -> 7381 s, shuffle 54.67 -> 54.88 GB, spill 16.82 -> 0.00 GB, read 64.52 -> 63.47 GB, longest task 56 -> 14 s, peak JVM execution memory of a task 840 -> 840 MB; with hot keys, at 1 GB of input CPU 2565 -> 2721 s, shuffle 6.63 -> 6.69 GB, spill 1.76 -> 0.30 GB, read 10.91 -> 10.68 GB, longest task 76 -> 71 s, peak JVM execution memory of a task 1007 -> 1007 MB.

@@ -38,7 +38,7 @@ from ..operators.dimensions import DIM_CUSTOMER, DIM_DATE, DIMENSIONS, Dimension
 from ..operators.enrich import classify_lines, classify_stored_lines, current_masters
 from ..operators.facts import fact_rows, number_facts
 from ..operators.keys import stored_max
-from ..session import stage
+from ..session import at_least_tasks, stage
 from ..sources import schemas
 from ..sources.schemas import STORED
 from ..sources.warehouse import (Warehouse, open_warehouse, read_if_stored, read_stored,
@@ -46,7 +46,7 @@ from ..sources.warehouse import (Warehouse, open_warehouse, read_if_stored, read
 from .reports import REPORTS, register_store_quarterly_view
 
 FULL_LOAD = "full"
-FACTS_A_TASK = 1_000_000  # that one task should sort, so that it needn't spill
+FACTS_A_TASK = 500_000  # that one task should sort, so that it needn't spill
 RELOADED = "+reloaded"  # after the id of the load whose rejects were loaded later
 
 
@@ -231,10 +231,12 @@ def load_lines(spark: SparkSession, root: str, lines: DataFrame, customers: Data
 
     dims = {dim.table: read_stored(spark, root, dim.table) for dim in DIMENSIONS}
     start = _fact_start(logged, {ids[r.load_id]: r.sales for r in found})
-    tasks = max(_partitions(spark), sum(r.sales for r in found) // FACTS_A_TASK)
-    facts = number_facts(fact_rows(sales, dims, keep=("load_id",), products=products), start, ("load_id",), tasks)
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
-     .partitionBy("year", "load_id").parquet(table_path(root, "fact_sales")))
+    tasks = sum(r.sales for r in found) // FACTS_A_TASK + 1
+    with at_least_tasks(sales.sparkSession, tasks):  # the joins, the numbering and the write by year and load all sort
+        facts = number_facts(fact_rows(sales, dims, keep=("load_id",), products=products), start, ("load_id",),
+                             max(_partitions(spark), tasks))
+        (facts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+         .partitionBy("year", "load_id").parquet(table_path(root, "fact_sales")))
     _clear(spark, root, "fact_sales", stale)
 
     counted = spark.createDataFrame(

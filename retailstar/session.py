@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings the warehouse jobs rely on.  Adaptive execution re-plans joins at
@@ -17,6 +20,9 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# How many tasks Spark makes at least of a scan and of a shuffle that it coalesces.
+_LEAST_TASKS = ("spark.sql.files.minPartitionNum", "spark.sql.adaptive.coalescePartitions.minPartitionNum")
+
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -31,6 +37,27 @@ def build_session(master: str | None = None, app_name: str = "retailstar",
     return builder.getOrCreate()
 
 
+@contextmanager
+def at_least_tasks(spark: SparkSession, n: int) -> Iterator[None]:
+    """While it is open, scans and shuffles are read by ``n`` tasks or more.
+
+    Spark sizes tasks by compressed bytes. Narrow rows take many times those in
+    memory, so tasks that sort them would otherwise spill. There are never fewer
+    tasks than Spark has cores for.
+    """
+    before = {key: spark.conf.get(key, None) for key in _LEAST_TASKS}
+    for key in _LEAST_TASKS:
+        spark.conf.set(key, str(max(n, int(before[key] or 0), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 

@@ -18,3 +18,14 @@ def test_staging_leaves_no_shuffle_files(spark):
         time.sleep(0.1)
     assert not shuffle_files(spark) - before
     assert staged.count() == 1000
+
+
+def test_more_tasks_for_a_while(spark, scratch):
+    from retailstar.session import at_least_tasks
+
+    spark.range(400).repartition(40).write.parquet(f"{scratch}/many-files")
+    tasks = lambda: spark.read.parquet(f"{scratch}/many-files").rdd.getNumPartitions()
+    before = tasks()
+    with at_least_tasks(spark, 40):
+        assert tasks() == 40
+    assert tasks() == before < 40
